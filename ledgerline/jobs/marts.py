@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.plans.marts import checks as marts_checks
 from ledgerline.plans.marts import insights
+from ledgerline.plans.marts import refresh as marts_refresh_plan
 from ledgerline.plans.marts.models import MartsModels
-from ledgerline.session import apply_runtime_settings
+from ledgerline.session import apply_runtime_settings, run_dir
 from ledgerline.sources.tables import MARTS_RAW, read_tables
 
 
@@ -121,3 +123,55 @@ def acquisition_curve(spark, root) -> DataFrame:
 
 def revenue_trend(spark, root, limit: int | None = None) -> DataFrame:
     return insights.revenue_trend(models(spark, root).fct_daily_revenue, limit)
+
+
+# data checks ---------------------------------------------------------------
+
+
+
+def check_unique(spark, root) -> DataFrame:
+    return marts_checks.staging_unique_violations(models(spark, root))
+
+
+def check_not_null(spark, root) -> DataFrame:
+    return marts_checks.staging_not_null_counts(models(spark, root))
+
+
+def check_accepted_values(spark, root) -> DataFrame:
+    return marts_checks.staging_accepted_value_violations(models(spark, root))
+
+
+def check_relationships(spark, root) -> DataFrame:
+    return marts_checks.staging_relationship_violations(models(spark, root))
+
+
+def check_order_amount(spark, root) -> DataFrame:
+    return marts_checks.check_order_amount(models(spark, root).fct_orders)
+
+
+def check_line_total(spark, root) -> DataFrame:
+    return marts_checks.check_line_total(models(spark, root).fct_order_items)
+
+
+def check_delivery_duration(spark, root) -> DataFrame:
+    return marts_checks.check_delivery_duration(models(spark, root).fct_deliveries)
+
+
+def check_top_performer(spark, root) -> DataFrame:
+    m = models(spark, root)
+    return marts_checks.check_top_performer(m.dim_restaurants, m.stg_orders)
+
+
+def quality_report(spark, root) -> DataFrame:
+    """Write every model once under a fresh run folder, then evaluate all checks."""
+    m = models(spark, root)
+    written = marts_refresh_plan.materialize_models(spark, m, run_dir(spark, "quality"))
+    return marts_checks.quality_report(written)
+
+
+def marts_refresh(spark, root, as_of="2026-09-30", full_refresh: bool = False,
+                  out_root: str | None = None) -> DataFrame:
+    """Refresh the star schema under ``out_root`` (a fresh run folder by default)."""
+    m = models(spark, root)
+    return marts_refresh_plan.marts_refresh(spark, m.raw, out_root or run_dir(spark, "marts"), as_of,
+                                  full_refresh)

@@ -238,3 +238,68 @@ SELECT * FROM rpt_daily_new_customers ORDER BY signup_date ASC NULLS LAST""")
 
 REVENUE_TREND = with_models("""
 SELECT * FROM fct_daily_revenue ORDER BY revenue_date ASC NULLS LAST""")
+
+
+def _unique(table: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column}::VARCHAR AS value, "
+            f"count(*) AS occurrences FROM {table} WHERE {column} IS NOT NULL "
+            f"GROUP BY {column} HAVING count(*) > 1")
+
+
+STAGING_UNIQUE_VIOLATIONS = with_models("\nUNION ALL\n".join(
+    _unique(t, c) for t, c in [
+        ("stg_customers", "customer_id"), ("stg_restaurants", "restaurant_id"),
+        ("stg_menu_items", "menu_item_id"), ("stg_orders", "order_id"),
+        ("stg_order_items", "order_item_id"), ("stg_deliveries", "delivery_id"),
+        ("stg_deliveries", "order_id")]))
+
+_NOT_NULL = [("stg_customers", "customer_id"), ("stg_restaurants", "restaurant_id"),
+             ("stg_restaurants", "is_active"), ("stg_menu_items", "menu_item_id"),
+             ("stg_menu_items", "restaurant_id"), ("stg_orders", "order_id"),
+             ("stg_orders", "customer_id"), ("stg_orders", "restaurant_id"),
+             ("stg_orders", "ordered_at"), ("stg_orders", "payment_method"),
+             ("stg_order_items", "order_item_id"), ("stg_order_items", "order_id"),
+             ("stg_order_items", "menu_item_id"), ("stg_order_items", "quantity"),
+             ("stg_deliveries", "delivery_id"), ("stg_deliveries", "order_id")]
+
+STAGING_NOT_NULL_COUNTS = with_models("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM {t}" for t, c in _NOT_NULL))
+
+STAGING_ACCEPTED_VALUE_VIOLATIONS = with_models("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS occurrences "
+    f"FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in vals)}) GROUP BY {c}"
+    for t, c, vals in [
+        ("stg_menu_items", "category", ["appetizer", "main", "dessert", "drink", "side"]),
+        ("stg_orders", "status", ["placed", "preparing", "delivered", "cancelled"]),
+        ("stg_deliveries", "delivery_status", ["picked_up", "in_transit", "delivered", "failed"])]))
+
+STAGING_RELATIONSHIP_VIOLATIONS = with_models("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c}::VARCHAR AS value, count(*) AS occurrences "
+    f"FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {f} FROM {p} WHERE {f} IS NOT NULL) "
+    f"GROUP BY {c}"
+    for t, c, p, f in [
+        ("stg_menu_items", "restaurant_id", "stg_restaurants", "restaurant_id"),
+        ("stg_orders", "customer_id", "stg_customers", "customer_id"),
+        ("stg_orders", "restaurant_id", "stg_restaurants", "restaurant_id"),
+        ("stg_order_items", "order_id", "stg_orders", "order_id"),
+        ("stg_order_items", "menu_item_id", "stg_menu_items", "menu_item_id"),
+        ("stg_deliveries", "order_id", "stg_orders", "order_id")]))
+
+NEGATIVE_ORDER_AMOUNTS = with_models(
+    "SELECT order_id, total_amount_usd FROM fct_orders WHERE total_amount_usd < 0")
+
+LINE_TOTAL_MISMATCHES = with_models("""
+SELECT order_item_id, quantity, unit_price_usd, line_total_usd FROM fct_order_items
+WHERE round(line_total_usd, 2) != round(quantity * unit_price_usd, 2)""")
+
+NON_POSITIVE_DELIVERED_DURATIONS = with_models("""
+SELECT delivery_id, delivery_duration_min, delivery_status FROM fct_deliveries
+WHERE delivery_status = 'delivered' AND delivery_duration_min <= 0""")
+
+TOP_PERFORMER_MISMATCHES = with_models("""
+SELECT d.restaurant_id, d.is_top_performer, coalesce(r.revenue, 0) >= 2500 AS expected
+FROM dim_restaurants d
+LEFT JOIN (SELECT restaurant_id, sum(total_amount_usd) AS revenue FROM stg_orders
+           WHERE status = 'delivered' GROUP BY restaurant_id) r USING (restaurant_id)
+WHERE d.is_top_performer IS DISTINCT FROM (coalesce(r.revenue, 0) >= 2500)""")
