@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.plans.marts import analytics
 from ledgerline.plans.marts import checks as marts_checks
 from ledgerline.plans.marts import insights
 from ledgerline.plans.marts import refresh as marts_refresh_plan
@@ -175,3 +176,25 @@ def marts_refresh(spark, root, as_of="2026-09-30", full_refresh: bool = False,
     m = models(spark, root)
     return marts_refresh_plan.marts_refresh(spark, m.raw, out_root or run_dir(spark, "marts"), as_of,
                                   full_refresh)
+
+
+# analytics -------------------------------------------------------------------
+
+def menu_item_pairs(spark, root, min_orders: int = 2) -> DataFrame:
+    return analytics.menu_item_pairs(models(spark, root).raw["raw_order_items"], min_orders)
+
+
+def customer_rfm_scores(spark, root, as_of="2026-10-01") -> DataFrame:
+    return analytics.customer_rfm_scores(models(spark, root).stg_orders, as_of)
+
+
+def cohort_retention_weekly(spark, root) -> DataFrame:
+    return analytics.cohort_retention_weekly(models(spark, root).stg_orders)
+
+
+def distinct_customers_per_restaurant_approx(spark, root) -> DataFrame:
+    return analytics.distinct_customers_per_restaurant(models(spark, root).raw["raw_orders"])
+
+
+def order_amount_quantiles_approx(spark, root) -> DataFrame:
+    return analytics.order_amount_quantiles(models(spark, root).raw["raw_orders"])

@@ -303,3 +303,49 @@ FROM dim_restaurants d
 LEFT JOIN (SELECT restaurant_id, sum(total_amount_usd) AS revenue FROM stg_orders
            WHERE status = 'delivered' GROUP BY restaurant_id) r USING (restaurant_id)
 WHERE d.is_top_performer IS DISTINCT FROM (coalesce(r.revenue, 0) >= 2500)""")
+
+MENU_ITEM_PAIRS = """
+WITH s AS (SELECT DISTINCT order_id, menu_item_id FROM raw_order_items),
+n AS (SELECT count(DISTINCT order_id) AS n FROM raw_order_items),
+per AS (SELECT menu_item_id, count(*) AS c FROM s GROUP BY 1),
+p AS (SELECT a.menu_item_id AS item_a, b.menu_item_id AS item_b, count(*) AS orders
+      FROM s a JOIN s b ON a.order_id = b.order_id AND a.menu_item_id < b.menu_item_id
+      GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT item_a, item_b, orders, orders / (SELECT n FROM n) AS support,
+       orders * (SELECT n FROM n) / (pa.c * pb.c)::DOUBLE AS lift
+FROM p JOIN per pa ON pa.menu_item_id = item_a JOIN per pb ON pb.menu_item_id = item_b"""
+
+CUSTOMER_RFM_SCORES = with_models(""",
+rfm AS (
+  SELECT customer_id, (DATE '2026-10-01' - max(ordered_at::DATE))::INTEGER AS recency_days,
+         count(*) AS frequency, sum(total_amount_usd)::DECIMAL(20,2) AS monetary_usd
+  FROM (SELECT DISTINCT * FROM stg_orders
+        WHERE status = 'delivered' AND customer_id IS NOT NULL
+          AND ordered_at < TIMESTAMP '2026-10-01 00:00:00')
+  GROUP BY 1)
+SELECT customer_id, recency_days, frequency, monetary_usd,
+       (1 + floor(5 * (SELECT count(*) FROM rfm c2 WHERE c2.recency_days > c.recency_days)
+                    / (SELECT count(*) FROM rfm)))::INTEGER AS r_score,
+       (1 + floor(5 * (SELECT count(*) FROM rfm c2 WHERE c2.frequency < c.frequency)
+                    / (SELECT count(*) FROM rfm)))::INTEGER AS f_score,
+       (1 + floor(5 * (SELECT count(*) FROM rfm c2 WHERE c2.monetary_usd < c.monetary_usd)
+                    / (SELECT count(*) FROM rfm)))::INTEGER AS m_score
+FROM rfm c""")
+
+COHORT_RETENTION_WEEKLY = with_models("""
+SELECT cohort_week, week_offset, cohort_size, active_customers,
+       active_customers / cohort_size::DOUBLE AS retention
+FROM (SELECT a.cohort_week, (datediff('day', a.cohort_week, w.week) // 7)::INTEGER AS week_offset,
+             count(DISTINCT w.customer_id) AS active_customers, any_value(s.cohort_size) AS cohort_size
+      FROM (SELECT DISTINCT customer_id, date_trunc('week', ordered_at::DATE)::DATE AS week
+            FROM stg_orders WHERE customer_id IS NOT NULL AND ordered_at IS NOT NULL
+                              AND status IS DISTINCT FROM 'cancelled') w
+      JOIN (SELECT customer_id, min(date_trunc('week', ordered_at::DATE)::DATE) AS cohort_week
+            FROM stg_orders WHERE customer_id IS NOT NULL AND ordered_at IS NOT NULL
+                              AND status IS DISTINCT FROM 'cancelled' GROUP BY 1) a USING (customer_id)
+      JOIN (SELECT cohort_week, count(*) AS cohort_size FROM (
+              SELECT customer_id, min(date_trunc('week', ordered_at::DATE)::DATE) AS cohort_week
+              FROM stg_orders WHERE customer_id IS NOT NULL AND ordered_at IS NOT NULL
+                                AND status IS DISTINCT FROM 'cancelled' GROUP BY 1) GROUP BY 1) s
+        USING (cohort_week)
+      GROUP BY 1, 2)""")
