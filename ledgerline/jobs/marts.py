@@ -10,7 +10,9 @@ from ledgerline.plans.marts import insights
 from ledgerline.plans.marts import refresh as marts_refresh_plan
 from ledgerline.plans.marts.models import MartsModels
 from ledgerline.session import apply_runtime_settings, run_dir
-from ledgerline.sources.tables import MARTS_RAW, read_tables
+from ledgerline.sources import sinks
+from ledgerline.sources.tables import MARTS_RAW, read_tables, table_path
+from ledgerline.streaming import marts as marts_streams
 
 
 def models(spark: SparkSession, root: str) -> MartsModels:
@@ -198,3 +200,12 @@ def distinct_customers_per_restaurant_approx(spark, root) -> DataFrame:
 
 def order_amount_quantiles_approx(spark, root) -> DataFrame:
     return analytics.order_amount_quantiles(models(spark, root).raw["raw_orders"])
+
+
+def restaurant_revenue_stream(spark, root, trigger: str = "availableNow") -> DataFrame:
+    """Stream raw orders into per-restaurant daily revenue; return the table."""
+    apply_runtime_settings(spark)
+    base = run_dir(spark, "orders-stream")
+    marts_streams.restaurant_revenue_stream(spark, table_path(root, "raw_orders"), f"{base}/ledger",
+                                            f"{base}/daily", f"{base}/checkpoint", trigger)
+    return sinks.read_keyed(spark, f"{base}/daily")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ledgerline.operators import sketches
 from ledgerline.plans.social import ingest, tweets
 from ledgerline.session import apply_runtime_settings, run_dir
+from ledgerline.sources import sinks
 from ledgerline.sources.tables import read_table, table_path
+from ledgerline.streaming import social as social_streams
 
 
 def raw_tweets(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +87,21 @@ def social_ingest(spark, root, output_path: str | None = None) -> DataFrame:
     apply_runtime_settings(spark)
     return ingest.social_ingest(spark, table_path(root, "raw_tweets"),
                                 output_path or run_dir(spark, "social"))
+
+
+def hashtag_stream_counts(spark, root, trigger: str = "availableNow") -> DataFrame:
+    """Stream the capture into running hashtag counts; return the count table."""
+    apply_runtime_settings(spark)
+    base = run_dir(spark, "hashtag-stream")
+    social_streams.hashtag_stream_counts(spark, table_path(root, "raw_tweets"), f"{base}/counts",
+                                         f"{base}/checkpoint", trigger)
+    return sinks.read_keyed(spark, f"{base}/counts")
+
+
+def tweet_window_counts_stream(spark, root, trigger: str = "availableNow") -> DataFrame:
+    """Stream the capture into 10-minute window counts; return the window table."""
+    apply_runtime_settings(spark)
+    base = run_dir(spark, "window-stream")
+    social_streams.tweet_window_counts_stream(spark, table_path(root, "raw_tweets"), f"{base}/ledger",
+                                              f"{base}/windows", f"{base}/checkpoint", trigger)
+    return sinks.read_keyed(spark, f"{base}/windows")

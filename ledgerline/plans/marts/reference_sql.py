@@ -349,3 +349,11 @@ FROM (SELECT a.cohort_week, (datediff('day', a.cohort_week, w.week) // 7)::INTEG
                                 AND status IS DISTINCT FROM 'cancelled' GROUP BY 1) GROUP BY 1) s
         USING (cohort_week)
       GROUP BY 1, 2)""")
+
+RESTAURANT_REVENUE_STREAM = f"""
+SELECT restaurant_id, order_timestamp::DATE AS order_date, count(*) AS orders,
+       count(*) FILTER (WHERE {clean('status')} = 'delivered') AS delivered_orders,
+       coalesce(sum({exact_round('total_amount_usd', 2, 10)})
+                FILTER (WHERE {clean('status')} = 'delivered'), 0)::DECIMAL(20,2) AS delivered_revenue_usd
+FROM (SELECT DISTINCT * FROM raw_orders WHERE order_timestamp IS NOT NULL)
+GROUP BY 1, 2"""

@@ -113,3 +113,13 @@ SOCIAL_INGEST = f"""
 SELECT 'tweets' AS table_name, count(*) AS "rows" FROM raw_tweets
 UNION ALL
 SELECT 'tweet_hashtags', count(*) FROM ({HASHTAGS})"""
+
+HASHTAG_STREAM_COUNTS = f"""
+SELECT upper(hashtag) AS hashtag, count(*) AS uses, max(ts) AS last_seen
+FROM ({HASHTAGS_TIMED}) GROUP BY 1"""
+
+TWEET_WINDOW_COUNTS = f"""
+SELECT time_bucket(INTERVAL 10 MINUTE, epoch_ms({_MS})) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, epoch_ms({_MS})) + INTERVAL 10 MINUTE AS window_end,
+       lang, count(*) AS tweets, count(DISTINCT "user".id_str) AS distinct_users
+FROM raw_tweets WHERE {_MS} IS NOT NULL GROUP BY 1, 2, 3"""

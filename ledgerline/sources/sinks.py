@@ -94,7 +94,7 @@ def _read_with_part(spark: SparkSession, path: str) -> DataFrame:
 def create_keyed(df: DataFrame, path: str, part: Column) -> None:
     """Create or wholly replace a keyed table (its schema is kept beside the data)."""
     spark = df.sparkSession
-    (df.withColumn(PART, part).write.mode("overwrite")
+    (df.withColumn(PART, part).repartition(PART).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(PART).parquet(path))
     spark.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite") \
         .parquet(f"{path.rstrip('/')}/{SCHEMA_DIR}")
@@ -115,12 +115,12 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
-                 part: Column, match: Column | None = None) -> None:
+                 part: Column, match: Column | None = None, null_safe: bool = False) -> None:
     """Delete target rows whose key is in ``batch`` (and ``match``), then insert ``batch``.
 
     Creates the target when absent. Replaying the same batch changes nothing.
     ``part`` must be a function of the key columns only. A NULL key matches
-    nothing, as in SQL's ``IN``.
+    nothing, as in SQL's ``IN``, unless ``null_safe`` (NULL is then a key value).
     """
     if not path_exists(spark, path):
         create_keyed(batch, path, part)
@@ -129,14 +129,21 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     schema_guard(batch, target.schema)
     cols = target.columns
     staged_batch, batch_path = _stage(spark, batch.withColumn(PART, part))
-    hits = staged_batch.select(*keys, PART).distinct().withColumn("_hit", F.lit(True))
+    hit_keys = keys + [PART]
+    hits = (staged_batch.select(*hit_keys).distinct()
+            .select(*[F.col(k).alias(f"_hit_{i}") for i, k in enumerate(hit_keys)])
+            .withColumn("_hit", F.lit(True)))
+    cond = None
+    for i, k in enumerate(hit_keys):
+        c = F.col(k).eqNullSafe(F.col(f"_hit_{i}")) if null_safe else F.col(k) == F.col(f"_hit_{i}")
+        cond = c if cond is None else cond & c
     in_touched = target.join(staged_batch.select(PART).distinct(), PART, "left_semi")
     doomed = F.coalesce(F.col("_hit"), F.lit(False))
     if match is not None:
         doomed = doomed & F.coalesce(match, F.lit(False))
-    survivors = in_touched.join(hits, keys + [PART], "left").where(~doomed).select(*cols)
+    survivors = in_touched.join(hits, cond, "left").where(~doomed).select(*cols)
     staged, new_path = _stage(spark, survivors.unionByName(staged_batch.select(*cols)))
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(path))
     _remove_own(spark, batch_path)
     _remove_own(spark, new_path)
