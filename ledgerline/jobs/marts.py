@@ -209,3 +209,14 @@ def restaurant_revenue_stream(spark, root, trigger: str = "availableNow") -> Dat
     marts_streams.restaurant_revenue_stream(spark, table_path(root, "raw_orders"), f"{base}/ledger",
                                             f"{base}/daily", f"{base}/checkpoint", trigger)
     return sinks.read_keyed(spark, f"{base}/daily")
+
+
+def delivery_duration_model(spark, root) -> DataFrame:
+    from ledgerline.plans.marts.prediction import delivery_duration_model as fit_and_score
+    m = models(spark, root)
+    return fit_and_score(m.stg_deliveries, m.stg_orders)
+
+
+def customer_segments_kmeans(spark, root, k: int = 5) -> DataFrame:
+    from ledgerline.plans.marts.segments import customer_segments
+    return customer_segments(models(spark, root).stg_orders, k=k)

@@ -105,3 +105,13 @@ def tweet_window_counts_stream(spark, root, trigger: str = "availableNow") -> Da
     social_streams.tweet_window_counts_stream(spark, table_path(root, "raw_tweets"), f"{base}/ledger",
                                               f"{base}/windows", f"{base}/checkpoint", trigger)
     return sinks.read_keyed(spark, f"{base}/windows")
+
+
+def tweet_lang_model(spark, root) -> DataFrame:
+    from ledgerline.plans.social.lang_model import tweet_lang_model as fit_and_score
+    return fit_and_score(raw_tweets(spark, root))
+
+
+def mention_pagerank(spark, root) -> DataFrame:
+    from ledgerline.plans.social.pagerank import mention_pagerank as rank_mentions
+    return rank_mentions(spark, raw_tweets(spark, root))
