@@ -29,7 +29,7 @@ from ledgerline.session import path_exists
 from ledgerline.sources import sinks
 
 EPOCH_CURSOR = dt.datetime(1900, 1, 1)
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 0  # sized from the first load
 
 
 def _cursor(spark: SparkSession, path: str, expr, default):

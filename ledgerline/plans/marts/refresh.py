@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.marts import checks, dimensions, reports
 from ledgerline.plans.marts import incremental as inc
-from ledgerline.plans.marts.models import MODEL_NAMES, MartsModels
+from ledgerline.plans.marts.models import MartsModels
 from ledgerline.sources import sinks
 
 
@@ -46,33 +46,13 @@ class WrittenModels:
         return self.read(name)
 
 
-def materialize_models(spark: SparkSession, models: MartsModels, root: str) -> WrittenModels:
-    """Write all twenty models once (full build) and return them read back."""
-    out = WrittenModels(spark, root)
-    for name in MODEL_NAMES:
-        df = models.model(name)
-        if name.startswith("fct_"):
-            sinks.create_keyed(df, out.path(name), _part_of(name))
-            out.read(name)
-        else:
-            out.put(name, df)
-    return out
-
-
-def _part_of(name: str):
-    if name in ("fct_daily_revenue", "fct_restaurant_daily"):
-        return sinks.date_part("revenue_date")
-    key = {"fct_orders": "order_id", "fct_order_items": "order_item_id",
-           "fct_deliveries": "delivery_id"}[name]
-    return sinks.bucket_of([key], inc.DEFAULT_BUCKETS)
-
-
-def marts_refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of,
-                  full_refresh: bool = False, lookback_days: int = 7) -> DataFrame:
-    """Refresh every model under ``root`` and return the quality report.
+def refresh_models(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of,
+                   full_refresh: bool = False, lookback_days: int = 7) -> WrittenModels:
+    """Refresh every model under ``root`` in dependency order; return them read back.
 
     Cursor facts load only new rows unless ``full_refresh``; daily facts
-    recompute ``lookback_days`` before ``as_of``.
+    recompute ``lookback_days`` before ``as_of``; dimensions and reports are
+    rebuilt whole from the written facts.
     """
     staging = MartsModels(raw)
     out = WrittenModels(spark, root, staging)
@@ -100,4 +80,11 @@ def marts_refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_
     out.put("rpt_menu_item_sales_momentum",
             reports.rpt_menu_item_sales_momentum(out.read("fct_order_items")))
     out.put("rpt_daily_new_customers", reports.rpt_daily_new_customers(orders_fact))
+    return out
+
+
+def marts_refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of,
+                  full_refresh: bool = False, lookback_days: int = 7) -> DataFrame:
+    """Refresh every model under ``root`` and return the quality report written beside them."""
+    out = refresh_models(spark, raw, root, as_of, full_refresh, lookback_days)
     return out.put("quality_report", checks.quality_report(out))

@@ -8,6 +8,12 @@ the batch are first written to a staging folder (cutting the lineage to the
 target), then swapped in with dynamic partition overwrite. Untouched
 partitions are never rewritten.
 
+The layout (hash buckets of the key, or a date) is stored beside the data
+in ``_layout``, together with the schema in ``_schema``. A bucketed table
+picks its bucket count when it is created, from the written size of the
+first load (about 256 MB per bucket, 4 to 4096 buckets), so a small table
+is not split into many tiny files and a large one keeps upserts local.
+
 One writer per table at a time is assumed, as with any Parquet table. The
 swap is per partition, so a failure between partitions needs the caller's
 replay (the calls cursor is written last) or a full rebuild (the facts).
@@ -15,7 +21,10 @@ replay (the calls cursor is written last) or a full rebuild (the facts).
 
 from __future__ import annotations
 
+import json
+import math
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,14 +68,47 @@ def table_replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    """Partition value for a hash-bucketed keyed table."""
-    return F.format_string("b%05d", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
+BUCKET_TARGET_BYTES = 256 * 1024 * 1024
+MIN_BUCKETS, MAX_BUCKETS = 4, 4096
+LAYOUT_DIR = "_layout"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a keyed table is partitioned: hash buckets of columns, or a date column."""
+
+    kind: str
+    columns: tuple
+    buckets: int = 0
+
+    def column(self) -> Column:
+        if self.kind == "bucket":
+            return F.format_string("b%05d", F.pmod(F.xxhash64(*[F.col(c) for c in self.columns]),
+                                                   F.lit(self.buckets)))
+        return F.coalesce(F.date_format(F.col(self.columns[0]), "'d'yyyy-MM-dd"), F.lit("null"))
+
+    def sized_for(self, size_bytes: int) -> "Layout":
+        """Fix the bucket count for a table of ``size_bytes`` (about 256 MB a bucket)."""
+        if self.kind != "bucket" or self.buckets:
+            return self
+        count = min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(size_bytes / BUCKET_TARGET_BYTES)))
+        return Layout(self.kind, self.columns, count)
+
+
+def bucket_of(keys: list[str], buckets: int = 0) -> Layout:
+    """Hash-bucketed layout on ``keys``; 0 buckets means size it at creation."""
+    return Layout("bucket", tuple(keys), buckets)
 
 
-def date_part(col: str) -> Column:
-    """Partition value for a table partitioned by a date column (NULL is its own)."""
-    return F.coalesce(F.date_format(F.col(col), "'d'yyyy-MM-dd"), F.lit("null"))
+def date_part(col: str) -> Layout:
+    """Layout partitioned by the date of ``col`` (NULL is its own partition)."""
+    return Layout("date", (col,))
+
+
+def read_layout(spark: SparkSession, path: str) -> Layout:
+    row = spark.read.parquet(f"{path.rstrip('/')}/{LAYOUT_DIR}").first()
+    spec = json.loads(row["layout"])
+    return Layout(spec["kind"], tuple(spec["columns"]), spec["buckets"])
 
 
 SCHEMA_DIR = "_schema"
@@ -91,13 +133,30 @@ def _read_with_part(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_with_part(table_schema(spark, path))).parquet(path)
 
 
-def create_keyed(df: DataFrame, path: str, part: Column) -> None:
-    """Create or wholly replace a keyed table (its schema is kept beside the data)."""
+def create_keyed(df: DataFrame, path: str, layout: Layout) -> None:
+    """Create or wholly replace a keyed table (schema and layout kept beside the data).
+
+    The first load is written once to the shared folder and measured, so the
+    bucket count follows the real size of the data, not a plan estimate.
+    """
     spark = df.sparkSession
-    (df.withColumn(PART, part).repartition(PART).write.mode("overwrite")
+    staged, stage_path = _stage(spark, df)
+    layout = layout.sized_for(_bytes_under(spark, stage_path))
+    (staged.withColumn(PART, layout.column()).repartition(PART).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(PART).parquet(path))
     spark.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite") \
         .parquet(f"{path.rstrip('/')}/{SCHEMA_DIR}")
+    spec = json.dumps({"kind": layout.kind, "columns": list(layout.columns), "buckets": layout.buckets})
+    spark.createDataFrame([(spec,)], "layout string").coalesce(1).write.mode("overwrite") \
+        .parquet(f"{path.rstrip('/')}/{LAYOUT_DIR}")
+    _remove_own(spark, stage_path)
+
+
+def _bytes_under(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
 
 
 def _stage(spark: SparkSession, df: DataFrame) -> tuple[DataFrame, str]:
@@ -115,16 +174,18 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
-                 part: Column, match: Column | None = None, null_safe: bool = False) -> None:
+                 layout: Layout, match: Column | None = None, null_safe: bool = False) -> None:
     """Delete target rows whose key is in ``batch`` (and ``match``), then insert ``batch``.
 
     Creates the target when absent. Replaying the same batch changes nothing.
-    ``part`` must be a function of the key columns only. A NULL key matches
+    ``layout`` must partition by key columns only; an existing table keeps
+    the layout it was created with. A NULL key matches
     nothing, as in SQL's ``IN``, unless ``null_safe`` (NULL is then a key value).
     """
     if not path_exists(spark, path):
-        create_keyed(batch, path, part)
+        create_keyed(batch, path, layout)
         return
+    part = read_layout(spark, path).column()
     target = _read_with_part(spark, path)
     schema_guard(batch, target.schema)
     cols = target.columns
@@ -150,9 +211,9 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
 
 
 def bounded_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
-                   part: Column, predicate: Column) -> None:
+                   layout: Layout, predicate: Column) -> None:
     """As keyed_upsert, but only rows matching a key *and* ``predicate`` are replaced.
 
     Target rows outside the predicate survive even when their key matches.
     """
-    keyed_upsert(spark, batch, path, keys, part, match=predicate)
+    keyed_upsert(spark, batch, path, keys, layout, match=predicate)

@@ -12,7 +12,6 @@ from ledgerline.sources.tables import RAW_SCHEMAS
 from ledgerline.streaming.runner import file_stream, run_foreach_batch
 
 SESSION_GAP_SECONDS = 30 * 60
-SESSION_BUCKETS = 64
 
 
 def calls_stream_load(spark: SparkSession, source: str, employees: DataFrame, files: DataFrame,
@@ -55,11 +54,11 @@ def repeat_caller_sessions_stream(spark: SparkSession, source: str, store_path:
     def apply(batch: DataFrame, epoch_id: int) -> None:
         calls = batch.select("call_id", "phone", "call_time", "status").dropDuplicates(["call_id"])
         sinks.keyed_upsert(spark, calls, store_path, ["phone", "call_id"],
-                           sinks.bucket_of(["phone"], SESSION_BUCKETS))
+                           sinks.bucket_of(["phone"]))
         touched = calls.select("phone").distinct()
         store = sinks.read_keyed(spark, store_path)
         fresh = repeat_caller_sessions(store.join(touched, "phone", "left_semi"))
         sinks.keyed_upsert(spark, fresh, sessions_path, ["phone"],
-                           sinks.bucket_of(["phone"], SESSION_BUCKETS))
+                           sinks.bucket_of(["phone"]))
 
     return run_foreach_batch(stream, apply, checkpoint, trigger, wait=wait)

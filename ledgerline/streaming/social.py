@@ -11,7 +11,6 @@ from ledgerline.sources import sinks
 from ledgerline.sources.tables import RAW_SCHEMAS
 from ledgerline.streaming.runner import file_stream, run_foreach_batch
 
-TAG_BUCKETS = 16
 WINDOW_MINUTES = 10
 
 
@@ -31,7 +30,7 @@ def hashtag_stream_counts(spark: SparkSession, source: str, output_path: str, ch
               .agg(F.count(F.lit(1)).alias("uses"), F.max("ts").alias("last_seen")))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        sinks.keyed_upsert(spark, batch, output_path, ["hashtag"], sinks.bucket_of(["hashtag"], TAG_BUCKETS))
+        sinks.keyed_upsert(spark, batch, output_path, ["hashtag"], sinks.bucket_of(["hashtag"]))
 
     return run_foreach_batch(counts, apply, checkpoint, trigger, output_mode="update", wait=wait)
 
