@@ -117,17 +117,22 @@ def tweet_date_range_profile(tweets: DataFrame, expected_date: str = "2026-06-13
 
 
 def trending_hashtags_by_hour(raw: DataFrame, k: int = 5) -> DataFrame:
-    """Top-k case-insensitive tags per UTC hour with their share of the hour's uses."""
-    tags = hashtags_explode(raw, with_time=True).where(F.col("ts").isNotNull())
-    uses = (tags.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"),
-                         simple_upper("hashtag").alias("hashtag"))
-            .agg(F.count(F.lit(1)).alias("uses")))
-    by_hour = Window.partitionBy("hour")
-    ranked = (uses.withColumn("rank_in_hour", F.rank().over(by_hour.orderBy(F.col("uses").desc())))
-              .withColumn("share", F.col("uses") / F.sum("uses").over(by_hour)))
-    return (ranked.where(F.col("rank_in_hour") <= k)
+    """Top-k case-insensitive tags per UTC hour with their share of the hour's uses.
+
+    Hour totals come from a separate aggregate (one row per hour) joined
+    back, so the rank filter is the only window and Spark can cut each
+    hour to its top rows inside every task before the shuffle.
+    """
+    tags = hashtags_explode(raw, with_time=True).where(F.col("ts").isNotNull()).select(
+        F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"), simple_upper("hashtag").alias("hashtag"))
+    uses = tags.groupBy("hour", "hashtag").agg(F.count(F.lit(1)).alias("uses"))
+    totals = uses.groupBy("hour").agg(F.sum("uses").alias("_hour_uses"))
+    ranked = (uses.withColumn("rank_in_hour", F.rank().over(Window.partitionBy("hour")
+                                                            .orderBy(F.col("uses").desc())))
+              .where(F.col("rank_in_hour") <= k))
+    return (ranked.join(totals, "hour")
             .select("hour", F.col("rank_in_hour").cast("int").alias("rank_in_hour"), "hashtag", "uses",
-                    F.col("share").cast("double").alias("share")))
+                    (F.col("uses") / F.col("_hour_uses")).cast("double").alias("share")))
 
 
 def hashtag_cooccurrence(raw: DataFrame) -> DataFrame:
