@@ -11,12 +11,6 @@ from ledgerline.operators import sketches
 from ledgerline.operators.ranking import count_below
 
 
-def _one_row_join(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row (broadcast hash join on a constant key)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(scalars.withColumn("_one", F.lit(1))), "_one") \
-        .drop("_one")
-
-
 def menu_item_pairs(order_items: DataFrame, min_orders: int = 2) -> DataFrame:
     """Items bought together in one order, with support and lift.
 
@@ -24,7 +18,7 @@ def menu_item_pairs(order_items: DataFrame, min_orders: int = 2) -> DataFrame:
     lines), its pairs are generated in place and counted with a partial
     aggregate; per-item order counts join back on the item keys.
     """
-    baskets = (order_items.select("order_id", "menu_item_id").where(F.col("menu_item_id").isNotNull())
+    baskets = (order_items.select("order_id", "menu_item_id").where(F.col("order_id").isNotNull())
                .groupBy("order_id").agg(F.array_sort(F.collect_set("menu_item_id")).alias("items")))
     pairs = F.expr("flatten(transform(items, (a, i) -> transform(slice(items, i + 2, size(items)), "
                    "b -> named_struct('item_a', a, 'item_b', b))))")
@@ -34,16 +28,14 @@ def menu_item_pairs(order_items: DataFrame, min_orders: int = 2) -> DataFrame:
                 .where(F.col("orders") >= min_orders))
     per_item = baskets.select(F.explode("items").alias("item")).groupBy("item") \
         .agg(F.count(F.lit(1)).alias("n"))
-    total = order_items.where(F.col("order_id").isNotNull()).agg(
-        F.count_distinct("order_id").alias("N"))
+    total = baskets.agg(F.count(F.lit(1))).scalar()     # orders with at least one line
     out = (together
            .join(per_item.select(F.col("item").alias("item_a"), F.col("n").alias("n_a")), "item_a")
            .join(per_item.select(F.col("item").alias("item_b"), F.col("n").alias("n_b")), "item_b"))
-    out = _one_row_join(out, total)
     return out.select(
         "item_a", "item_b", "orders",
-        (F.col("orders") / F.col("N")).cast("double").alias("support"),
-        (F.col("orders").cast("double") * F.col("N") / (F.col("n_a").cast("double") * F.col("n_b")))
+        (F.col("orders") / total).cast("double").alias("support"),
+        (F.col("orders").cast("double") * total / (F.col("n_a").cast("double") * F.col("n_b")))
         .alias("lift"))
 
 
@@ -64,12 +56,11 @@ def customer_rfm_scores(orders: DataFrame, as_of="2026-10-01") -> DataFrame:
     scored = count_below(per_customer, "frequency", "_f_below")
     scored = count_below(scored, "monetary_usd", "_m_below")
     scored = count_below(scored.withColumn("_neg_recency", -F.col("recency_days")), "_neg_recency", "_r_above")
-    n = per_customer.agg(F.count(F.lit(1)).alias("_n"))
-    scored = _one_row_join(scored, n)
+    n = per_customer.agg(F.count(F.lit(1))).scalar()
 
     def score(c):
         # a NULL value has no customer strictly below it
-        return (F.lit(1) + F.floor(F.lit(5) * F.coalesce(F.col(c), F.lit(0)) / F.col("_n"))).cast("int")
+        return (F.lit(1) + F.floor(F.lit(5) * F.coalesce(F.col(c), F.lit(0)) / n)).cast("int")
 
     return scored.select("customer_id", "recency_days", "frequency", "monetary_usd",
                          score("_r_above").alias("r_score"), score("_f_below").alias("f_score"),

@@ -25,26 +25,20 @@ def rpt_courier_average_delivery_time(deliveries_fact: DataFrame) -> DataFrame:
     """Delivered count and mean duration per courier and day, minus the overall mean.
 
     The overall mean is a mean over delivered rows (not of daily means). It is
-    a one-row aggregate joined on a constant key, so the build side of the
-    broadcast hash join is exactly one row.
+    a scalar subquery: computed once and used as a value, with no join.
     """
     delivered = deliveries_fact.where(F.col("delivery_status") == "delivered")
     daily = (delivered
              .groupBy("courier_id", F.to_date("delivered_at").alias("delivery_date"))
              .agg(F.count(F.lit(1)).alias("total_deliveries"),
                   F.avg("delivery_duration_min").alias("average_delivery_duration_min")))
-    overall = delivered.agg(F.avg("delivery_duration_min").alias("overall_mean")) \
-        .withColumn("_one", F.lit(1))
-    return (
-        daily.withColumn("_one", F.lit(1))
-        .join(F.broadcast(overall), "_one", "inner")
-        .select(
-            "courier_id", "total_deliveries",
-            F.col("average_delivery_duration_min").cast("double").alias("average_delivery_duration_min"),
-            (F.col("average_delivery_duration_min") - F.col("overall_mean")).cast("double")
-            .alias("difference_from_overall_average_min"),
-            "delivery_date",
-        )
+    overall = delivered.agg(F.avg("delivery_duration_min")).scalar()
+    return daily.select(
+        "courier_id", "total_deliveries",
+        F.col("average_delivery_duration_min").cast("double").alias("average_delivery_duration_min"),
+        (F.col("average_delivery_duration_min") - overall).cast("double")
+        .alias("difference_from_overall_average_min"),
+        "delivery_date",
     )
 
 
