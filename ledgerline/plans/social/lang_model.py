@@ -15,7 +15,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 
 
 def labelled_tweets(raw: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.jobs import marts
 from ledgerline.operators.ranking import count_below
@@ -67,4 +66,3 @@ def test_pairs_on_hand_made_baskets(spark):
     out = [tuple(r) for r in menu_item_pairs(items, 2).collect()]
     # N = 3 orders; n(10) = n(11) = 2; pair (10, 11) in two orders
     assert out == [(10, 11, 2, 2 / 3, 2 * 3 / (2 * 2))]
-    assert F is not None

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import clean_text, simple_upper
-from ledgerline.plans.marts import checks, dimensions, facts, incremental, reports, staging
+from ledgerline.plans.marts import checks, dimensions, incremental, reports, staging
 from ledgerline.plans.social import tweets
 from ledgerline.session import path_exists, run_dir
 from ledgerline.sources import sinks
@@ -217,4 +217,3 @@ def test_full_refresh_recovers_late_orders(spark):
     rebuilt = incremental.fct_orders_incremental(spark, late, empty_items, empty_del, path, full_refresh=True)
     assert rebuilt.count() == 2
     assert path_exists(spark, path)
-    assert facts is not None
