@@ -73,3 +73,14 @@ def test_restaurant_stream_restart_drops_repeats(spark, sf01):
                                                 f"{base}/ck", max_files_per_trigger=1)
     base = _two_starts(spark, sf01, "raw_orders", run)
     compare_with_sql(sinks.read_keyed(spark, f"{base}/out"), sf01, marts_ref.RESTAURANT_REVENUE_STREAM)
+
+
+def test_caller_sessions_restart_with_late_calls(spark, sf01):
+    from ledgerline.plans.calls import reference_sql as calls_ref
+    from ledgerline.streaming import calls as call_streams
+
+    def run(base):
+        call_streams.repeat_caller_sessions_stream(spark, f"{base}/in", f"{base}/store", f"{base}/out",
+                                                   f"{base}/ck", max_files_per_trigger=1)
+    base = _two_starts(spark, sf01, "support_calls", run)
+    compare_with_sql(sinks.read_keyed(spark, f"{base}/out"), sf01, calls_ref.REPEAT_CALLER_SESSIONS)
