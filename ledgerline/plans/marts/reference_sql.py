@@ -7,6 +7,7 @@ serve as an independent statement of each query's result in the tests.
 from __future__ import annotations
 
 from ledgerline.functions.duckdb_sql import clean, exact_round
+from ledgerline.functions.text import NULL_KEY_SENTINEL
 
 STG_CUSTOMERS = f"""
 SELECT customer_id::VARCHAR AS customer_id, {clean('first_name')} AS first_name,
@@ -43,7 +44,7 @@ FROM raw_order_items"""
 
 STG_DELIVERIES = f"""
 SELECT delivery_id::VARCHAR AS delivery_id, order_id::VARCHAR AS order_id,
-       md5(coalesce(courier_name, '_dbt_utils_surrogate_key_null_')) AS courier_id,
+       md5(coalesce(courier_name, '{NULL_KEY_SENTINEL}')) AS courier_id,
        {clean('courier_name')} AS courier_name, {clean('courier_phone')} AS courier_phone_number,
        {clean('delivery_status')} AS delivery_status,
        {exact_round('distance_km', 2, 6)} AS distance_km,
