@@ -20,6 +20,11 @@ def standardize_text(df: DataFrame, columns) -> DataFrame:
     return df.withColumns({c: clean_text(c) for c in columns})
 
 
+def add_surrogate_key(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the MD5 hex digest of a natural key column (NULL hashes a fixed sentinel)."""
+    return df.withColumn(name, surrogate_key(column))
+
+
 def _id(c: str) -> F.Column:
     return F.col(c).cast("string")
 

@@ -65,3 +65,19 @@ def test_call_folder_matches_table(spark, sf001):
     got = telephony.telephony_fetch(calls, from_folder)
     expected = telephony.telephony_fetch(calls, spark.createDataFrame(chosen, files.schema))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_keyed_json_scan_and_surrogate_key(spark):
+    folder = run_dir(spark, "test-keyed")
+    os.makedirs(folder)
+    # made-up telephony files for the test
+    for i in (1, 2):
+        with open(os.path.join(folder, f"call_{i}.json"), "w") as fh:
+            fh.write('{\n  "call_id": %d,\n  "duration_sec": 5,\n  "short_description": "x"\n}' % i)
+    keys = spark.createDataFrame([(1,), (3,)], "call_id long")
+    got = {r.call_id: (r.file_name, r.body is not None) for r in telephony.keyed_json_scan(spark, keys, folder).collect()}
+    assert got == {1: ("call_1.json", True), 3: (None, False)}
+    from ledgerline.plans.marts.staging import add_surrogate_key
+    df = add_surrogate_key(spark.createDataFrame([("Kim",), (None,)], "n string"), "n", "k")
+    keys_out = [r.k for r in df.collect()]
+    assert len(set(keys_out)) == 2 and all(len(k) == 32 for k in keys_out)
