@@ -11,8 +11,9 @@ Two late-data policies:
   On an incremental run the running total restarts at the lookback edge
   unless ``carry_forward`` adds the frozen days' revenue.
 
-The cursor is resolved to a literal (one scalar aggregate) before the batch
-is planned, so the batch scan gets a pushed-down filter and never reads a
+The cursor is kept in a one-row ``_cursor`` table beside each cursor fact
+(updated from the loaded batch alone, after the data is written) and resolved
+to a literal before the batch is planned, so the batch scan gets a pushed-down filter and never reads a
 target that is being rewritten. ``as_of`` is always a parameter, never the
 wall clock.
 """
@@ -32,13 +33,43 @@ EPOCH_CURSOR = dt.datetime(1900, 1, 1)
 DEFAULT_BUCKETS = 0  # sized from the first load
 
 
+CURSOR_DIR = "_cursor"
+
+
 def _cursor(spark: SparkSession, path: str, expr, default):
-    value = sinks.read_keyed(spark, path).agg(F.max(expr)).first()[0]
+    """The greatest cursor value loaded so far.
+
+    Read from the one-row ``_cursor`` table kept beside the data, so a run
+    does not scan the whole target; a table without one is scanned once.
+    """
+    state = f"{path.rstrip('/')}/{CURSOR_DIR}"
+    if path_exists(spark, state):
+        value = spark.read.parquet(state).first()["value"]
+    else:
+        value = sinks.read_keyed(spark, path).agg(F.max(expr)).first()[0]
     return default if value is None else value
 
 
-def _rebuild(df: DataFrame, path: str, part) -> None:
-    sinks.create_keyed(df, path, part)
+def _record_cursor(spark: SparkSession, path: str, value, dtype: str, previous=None) -> None:
+    """Store the new greatest value; written after the data, so a failure in
+    between leaves it low and the next run simply upserts some rows again."""
+    if previous is not None and (value is None or previous > value):
+        value = previous
+    spark.createDataFrame([(value,)], f"value {dtype}").coalesce(1).write.mode("overwrite") \
+        .parquet(f"{path.rstrip('/')}/{CURSOR_DIR}")
+
+
+def _rebuild(df: DataFrame, path: str, part, cursor_expr=None, dtype: str | None = None) -> None:
+    summary = [F.max(cursor_expr).alias("value")] if cursor_expr is not None else None
+    row = sinks.create_keyed(df, path, part, summary)
+    if row is not None:
+        _record_cursor(spark=df.sparkSession, path=path, value=row["value"], dtype=dtype)
+
+
+def _load(spark: SparkSession, batch: DataFrame, path: str, keys, part, cursor_expr, dtype, previous):
+    row = sinks.keyed_upsert(spark, batch, path, keys, part,
+                             summary=[F.max(cursor_expr).alias("value")])
+    _record_cursor(spark, path, row["value"], dtype, previous)
 
 
 def fct_orders_incremental(spark: SparkSession, orders: DataFrame, items: DataFrame,
@@ -52,7 +83,8 @@ def fct_orders_incremental(spark: SparkSession, orders: DataFrame, items: DataFr
     """
     part = sinks.bucket_of(["order_id"], buckets)
     if full_refresh or not path_exists(spark, path):
-        _rebuild(facts.fct_orders(orders, items, deliveries), path, part)
+        _rebuild(facts.fct_orders(orders, items, deliveries), path, part,
+                 F.col("ordered_at"), "timestamp_ntz")
         return sinks.read_keyed(spark, path)
     cursor = _cursor(spark, path, F.col("ordered_at"), EPOCH_CURSOR)
     new_orders = orders.where(F.col("ordered_at") > F.lit(cursor).cast("timestamp_ntz"))
@@ -60,7 +92,7 @@ def fct_orders_incremental(spark: SparkSession, orders: DataFrame, items: DataFr
     batch = facts.fct_orders(new_orders,
                              items.join(new_ids, "order_id", "left_semi"),
                              deliveries.join(new_ids, "order_id", "left_semi"))
-    sinks.keyed_upsert(spark, batch, path, ["order_id"], part)
+    _load(spark, batch, path, ["order_id"], part, F.col("ordered_at"), "timestamp_ntz", cursor)
     return sinks.read_keyed(spark, path)
 
 
@@ -70,12 +102,12 @@ def fct_deliveries_incremental(spark: SparkSession, deliveries: DataFrame, path:
     """Load deliveries completed after the target's latest ``delivered_at``."""
     part = sinks.bucket_of(["delivery_id"], buckets)
     if full_refresh or not path_exists(spark, path):
-        _rebuild(facts.fct_deliveries(deliveries), path, part)
+        _rebuild(facts.fct_deliveries(deliveries), path, part, F.col("delivered_at"), "timestamp_ntz")
         return sinks.read_keyed(spark, path)
     cursor = _cursor(spark, path, F.col("delivered_at"), EPOCH_CURSOR)
     batch = facts.fct_deliveries(
         deliveries.where(F.col("delivered_at") > F.lit(cursor).cast("timestamp_ntz")))
-    sinks.keyed_upsert(spark, batch, path, ["delivery_id"], part)
+    _load(spark, batch, path, ["delivery_id"], part, F.col("delivered_at"), "timestamp_ntz", cursor)
     return sinks.read_keyed(spark, path)
 
 
@@ -85,12 +117,14 @@ def fct_order_items_incremental(spark: SparkSession, items: DataFrame, orders: D
     """Load lines whose id is numerically above the largest loaded id ('10' follows '9')."""
     part = sinks.bucket_of(["order_item_id"], buckets)
     if full_refresh or not path_exists(spark, path):
-        _rebuild(facts.fct_order_items(items, orders, menu), path, part)
+        _rebuild(facts.fct_order_items(items, orders, menu), path, part,
+                 F.col("order_item_id").cast("bigint"), "bigint")
         return sinks.read_keyed(spark, path)
     cursor = _cursor(spark, path, F.col("order_item_id").cast("bigint"), 0)
     new_items = items.where(F.col("order_item_id").cast("bigint") > F.lit(cursor))
     batch = facts.fct_order_items(new_items, orders, menu)
-    sinks.keyed_upsert(spark, batch, path, ["order_item_id"], part)
+    _load(spark, batch, path, ["order_item_id"], part, F.col("order_item_id").cast("bigint"),
+          "bigint", cursor)
     return sinks.read_keyed(spark, path)
 
 

@@ -133,14 +133,16 @@ def _read_with_part(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_with_part(table_schema(spark, path))).parquet(path)
 
 
-def create_keyed(df: DataFrame, path: str, layout: Layout) -> None:
+def create_keyed(df: DataFrame, path: str, layout: Layout, summary: list[Column] | None = None):
     """Create or wholly replace a keyed table (schema and layout kept beside the data).
 
     The first load is written once to the shared folder and measured, so the
     bucket count follows the real size of the data, not a plan estimate.
+    ``summary`` aggregates are evaluated over the loaded rows and returned.
     """
     spark = df.sparkSession
     staged, stage_path = _stage(spark, df)
+    result = staged.agg(*summary).first() if summary else None
     layout = layout.sized_for(_bytes_under(spark, stage_path))
     (staged.withColumn(PART, layout.column()).repartition(PART).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(PART).parquet(path))
@@ -150,6 +152,7 @@ def create_keyed(df: DataFrame, path: str, layout: Layout) -> None:
     spark.createDataFrame([(spec,)], "layout string").coalesce(1).write.mode("overwrite") \
         .parquet(f"{path.rstrip('/')}/{LAYOUT_DIR}")
     _remove_own(spark, stage_path)
+    return result
 
 
 def _bytes_under(spark: SparkSession, path: str) -> int:
@@ -174,22 +177,24 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
-                 layout: Layout, match: Column | None = None, null_safe: bool = False) -> None:
+                 layout: Layout, match: Column | None = None, null_safe: bool = False,
+                 summary: list[Column] | None = None):
     """Delete target rows whose key is in ``batch`` (and ``match``), then insert ``batch``.
 
     Creates the target when absent. Replaying the same batch changes nothing.
     ``layout`` must partition by key columns only; an existing table keeps
     the layout it was created with. A NULL key matches
     nothing, as in SQL's ``IN``, unless ``null_safe`` (NULL is then a key value).
+    ``summary`` aggregates are evaluated over the batch rows and returned.
     """
     if not path_exists(spark, path):
-        create_keyed(batch, path, layout)
-        return
+        return create_keyed(batch, path, layout, summary)
     part = read_layout(spark, path).column()
     target = _read_with_part(spark, path)
     schema_guard(batch, target.schema)
     cols = target.columns
     staged_batch, batch_path = _stage(spark, batch.withColumn(PART, part))
+    result = staged_batch.agg(*summary).first() if summary else None
     hit_keys = keys + [PART]
     hits = (staged_batch.select(*hit_keys).distinct()
             .select(*[F.col(k).alias(f"_hit_{i}") for i, k in enumerate(hit_keys)])
@@ -208,6 +213,7 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
      .partitionBy(PART).parquet(path))
     _remove_own(spark, batch_path)
     _remove_own(spark, new_path)
+    return result
 
 
 def bounded_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],

@@ -183,6 +183,8 @@ def test_order_item_cursor_is_numeric(spark):
     assert sorted(int(r.order_item_id) for r in out.collect()) == [8, 9, 10]
     again = incremental.fct_order_items_incremental(spark, *_item_rows(spark, [8, 9, 10]), path)
     assert again.count() == 3
+    # the cursor is kept beside the table, so later runs do not scan it
+    assert spark.read.parquet(f"{path}/{incremental.CURSOR_DIR}").first()["value"] == 10
 
 
 def test_lookback_restarts_running_total(spark):
