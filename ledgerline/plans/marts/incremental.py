@@ -134,6 +134,12 @@ def _edge(as_of: dt.date | str, days: int) -> dt.date:
     return as_of - dt.timedelta(days=days)
 
 
+def _on_or_after(edge: dt.date) -> F.Column:
+    """``date(ordered_at) >= edge`` written on the raw column, so Parquet can
+    skip row groups by their min/max statistics."""
+    return F.col("ordered_at") >= F.lit(dt.datetime.combine(edge, dt.time())).cast("timestamp_ntz")
+
+
 def fct_daily_revenue_incremental(spark: SparkSession, orders_fact: DataFrame, path: str,
                                   as_of, days: int = 7, carry_forward: bool = False,
                                   full_refresh: bool = False) -> DataFrame:
@@ -148,7 +154,7 @@ def fct_daily_revenue_incremental(spark: SparkSession, orders_fact: DataFrame, p
         _rebuild(facts.fct_daily_revenue(orders_fact), path, part)
         return sinks.read_keyed(spark, path)
     edge = _edge(as_of, days)
-    recent = orders_fact.where(F.to_date("ordered_at") >= F.lit(edge))
+    recent = orders_fact.where(_on_or_after(edge))
     daily = facts.daily_revenue(recent)
     w = (Window.orderBy(F.col("revenue_date").asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -175,7 +181,7 @@ def fct_restaurant_daily_incremental(spark: SparkSession, orders_fact: DataFrame
         _rebuild(facts.fct_restaurant_daily(orders_fact), path, part)
         return sinks.read_keyed(spark, path)
     edge = _edge(as_of, days)
-    batch = facts.fct_restaurant_daily(orders_fact.where(F.to_date("ordered_at") >= F.lit(edge)))
+    batch = facts.fct_restaurant_daily(orders_fact.where(_on_or_after(edge)))
     sinks.bounded_upsert(spark, batch, path, ["restaurant_id", "revenue_date"], part,
                          F.col("revenue_date") >= F.lit(edge))
     return sinks.read_keyed(spark, path)
