@@ -89,7 +89,7 @@ def hourly_running_total(raw: DataFrame, offset_hours: int = 3) -> DataFrame:
 def lang_distribution(raw: DataFrame) -> DataFrame:
     """Records per language code (NULL its own group) and their share of all records."""
     counts = raw.groupBy("lang").agg(F.count(F.lit(1)).alias("tweet_count"))
-    total = F.sum("tweet_count").over(Window.partitionBy())
+    total = raw.agg(F.count(F.lit(1))).scalar()
     pct = round_half_away(F.lit(100.0) * F.col("tweet_count") / total, 2).cast("double")
     return counts.select("lang", "tweet_count", pct.alias("pct")).orderBy(F.col("tweet_count").desc())
 
