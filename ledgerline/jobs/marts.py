@@ -168,8 +168,7 @@ def check_top_performer(spark, root) -> DataFrame:
 def quality_report(spark, root) -> DataFrame:
     """Write every model once under a fresh run folder, then evaluate all checks."""
     m = models(spark, root)
-    written = marts_refresh_plan.refresh_models(spark, m.raw, run_dir(spark, "quality"), as_of=None,
-                                                full_refresh=True)
+    written = marts_refresh_plan.write_models(spark, m.raw, run_dir(spark, "quality"))
     return marts_checks.quality_report(written)
 
 

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans.marts import checks, dimensions, reports
+from ledgerline.plans.marts import checks, dimensions, facts, reports
 from ledgerline.plans.marts import incremental as inc
 from ledgerline.plans.marts.models import MartsModels
+from ledgerline.session import path_exists
 from ledgerline.sources import sinks
 
 
@@ -34,7 +35,7 @@ class WrittenModels:
 
     def read(self, name: str) -> DataFrame:
         if name not in self._cache:
-            if name.startswith("fct_"):
+            if name.startswith("fct_") and path_exists(self.spark, f"{self.path(name)}/{sinks.SCHEMA_DIR}"):
                 self._cache[name] = sinks.read_keyed(self.spark, self.path(name))
             else:
                 self._cache[name] = self.spark.read.parquet(self.path(name))
@@ -83,6 +84,37 @@ def refresh_models(spark: SparkSession, raw: dict[str, DataFrame], root: str, as
     return out
 
 
+def write_models(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> WrittenModels:
+    """Write every model once as a plain table, in dependency order, for checking.
+
+    Each model is computed from the already written tables upstream of it,
+    so no model's lineage is recomputed; staging stays lazy.
+    """
+    staging = MartsModels(raw)
+    out = WrittenModels(spark, root, staging)
+    out.put("fct_orders", facts.fct_orders(staging.stg_orders, staging.stg_order_items,
+                                           staging.stg_deliveries))
+    out.put("fct_order_items", facts.fct_order_items(staging.stg_order_items, staging.stg_orders,
+                                                     staging.stg_menu_items))
+    out.put("fct_deliveries", facts.fct_deliveries(staging.stg_deliveries))
+    orders_fact = out.read("fct_orders")
+    out.put("fct_daily_revenue", facts.fct_daily_revenue(orders_fact))
+    out.put("fct_restaurant_daily", facts.fct_restaurant_daily(orders_fact))
+    out.put("dim_customers", dimensions.dim_customers(staging.stg_customers, staging.stg_orders))
+    out.put("dim_restaurants", dimensions.dim_restaurants(staging.stg_restaurants, staging.stg_orders))
+    out.put("dim_menu_items", dimensions.dim_menu_items(staging.stg_menu_items, staging.stg_order_items))
+    out.put("dim_couriers", dimensions.dim_couriers(staging.stg_deliveries))
+    out.put("rpt_restaurant_daily_rank",
+            reports.rpt_restaurant_daily_rank(out.read("fct_restaurant_daily")))
+    out.put("rpt_courier_average_delivery_time",
+            reports.rpt_courier_average_delivery_time(out.read("fct_deliveries")))
+    out.put("rpt_customer_30_day_average_spend", reports.rpt_customer_30_day_average_spend(orders_fact))
+    out.put("rpt_menu_item_sales_momentum",
+            reports.rpt_menu_item_sales_momentum(out.read("fct_order_items")))
+    out.put("rpt_daily_new_customers", reports.rpt_daily_new_customers(orders_fact))
+    return out
+
+
 def marts_refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of,
                   full_refresh: bool = False, lookback_days: int = 7) -> DataFrame:
     """Refresh every model under ``root`` and return the quality report written beside them."""
