@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.marts import analytics
-from ledgerline.plans.marts import checks as declared_checks
+from ledgerline.plans.marts import checks as rules
 from ledgerline.plans.marts import insights
 from ledgerline.plans.marts import refresh as marts_refresh_plan
 from ledgerline.plans.marts.models import MartsModels
@@ -133,43 +133,43 @@ def revenue_trend(spark, root, limit: int | None = None) -> DataFrame:
 
 
 def check_unique(spark, root) -> DataFrame:
-    return declared_checks.staging_unique_violations(models(spark, root))
+    return rules.staging_unique_violations(models(spark, root))
 
 
 def check_not_null(spark, root) -> DataFrame:
-    return declared_checks.staging_not_null_counts(models(spark, root))
+    return rules.staging_not_null_counts(models(spark, root))
 
 
 def check_accepted_values(spark, root) -> DataFrame:
-    return declared_checks.staging_accepted_value_violations(models(spark, root))
+    return rules.staging_accepted_value_violations(models(spark, root))
 
 
 def check_relationships(spark, root) -> DataFrame:
-    return declared_checks.staging_relationship_violations(models(spark, root))
+    return rules.staging_relationship_violations(models(spark, root))
 
 
 def check_order_amount(spark, root) -> DataFrame:
-    return declared_checks.check_order_amount(models(spark, root).fct_orders)
+    return rules.check_order_amount(models(spark, root).fct_orders)
 
 
 def check_line_total(spark, root) -> DataFrame:
-    return declared_checks.check_line_total(models(spark, root).fct_order_items)
+    return rules.check_line_total(models(spark, root).fct_order_items)
 
 
 def check_delivery_duration(spark, root) -> DataFrame:
-    return declared_checks.check_delivery_duration(models(spark, root).fct_deliveries)
+    return rules.check_delivery_duration(models(spark, root).fct_deliveries)
 
 
 def check_top_performer(spark, root) -> DataFrame:
     m = models(spark, root)
-    return declared_checks.check_top_performer(m.dim_restaurants, m.stg_orders)
+    return rules.check_top_performer(m.dim_restaurants, m.stg_orders)
 
 
 def quality_report(spark, root) -> DataFrame:
     """Write every model once under a fresh run folder, then evaluate all checks."""
     m = models(spark, root)
     written = marts_refresh_plan.write_models(spark, m.raw, run_dir(spark, "quality"))
-    return declared_checks.quality_report(written)
+    return rules.quality_report(written)
 
 
 def marts_refresh(spark, root, as_of="2026-09-30", full_refresh: bool = False,
