@@ -1,9 +1,10 @@
 """Predict delivery duration from distance, pickup time and restaurant.
 
 A linear model over distance, the preparation time (pickup minus order time),
-pickup hour and weekday (one-hot) and the restaurant (one-hot, with unseen
-restaurants mapped to a shared bucket). Spark ML fits it distributed and
-deterministically.
+pickup hour and weekday (one-hot), and the restaurant as a smoothed mean of
+its training durations (target encoding: one aggregate and one join, so the
+feature count stays fixed however many restaurants there are). Spark ML fits
+it distributed and deterministically.
 """
 
 from __future__ import annotations
@@ -36,12 +37,30 @@ def labelled_deliveries(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
         F.coalesce(F.col("restaurant_id"), F.lit("unknown")).alias("restaurant"))
 
 
+SMOOTHING_ROWS = 20
+
+
+def restaurant_encoding(train: DataFrame) -> DataFrame:
+    """Per restaurant: its mean training duration shrunk toward the overall mean."""
+    overall = train.agg(F.avg("actual_min")).scalar()
+    return (train.groupBy("restaurant")
+            .agg(F.sum("actual_min").alias("_s"), F.count(F.lit(1)).alias("_n"))
+            .select("restaurant", ((F.col("_s") + overall * SMOOTHING_ROWS)
+                                   / (F.col("_n") + SMOOTHING_ROWS)).alias("restaurant_mean")))
+
+
+def with_encoding(rows: DataFrame, encoding: DataFrame, train: DataFrame) -> DataFrame:
+    overall = train.agg(F.avg("actual_min")).scalar()
+    return (rows.join(encoding, "restaurant", "left")
+            .withColumn("restaurant_mean", F.coalesce("restaurant_mean", overall).cast("double")))
+
+
 def duration_pipeline() -> Pipeline:
-    idx = StringIndexer(inputCols=["hour", "weekday", "restaurant"],
-                        outputCols=["hour_i", "weekday_i", "restaurant_i"], handleInvalid="keep")
-    ohe = OneHotEncoder(inputCols=["hour_i", "weekday_i", "restaurant_i"],
-                        outputCols=["hour_v", "weekday_v", "restaurant_v"], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=["distance", "prep_min", "hour_v", "weekday_v", "restaurant_v"],
+    idx = StringIndexer(inputCols=["hour", "weekday"], outputCols=["hour_i", "weekday_i"],
+                        handleInvalid="keep")
+    ohe = OneHotEncoder(inputCols=["hour_i", "weekday_i"], outputCols=["hour_v", "weekday_v"],
+                        handleInvalid="keep")
+    vec = VectorAssembler(inputCols=["distance", "prep_min", "hour_v", "weekday_v", "restaurant_mean"],
                           outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="actual_min", regParam=0.01,
                           elasticNetParam=0.0, solver="normal")
@@ -52,7 +71,9 @@ def delivery_duration_model(deliveries: DataFrame, orders: DataFrame) -> DataFra
     """Fit on rows whose delivery id is not divisible by 10; score the rest."""
     rows = labelled_deliveries(deliveries, orders)
     is_test = (F.col("delivery_id").cast("bigint") % 10) == 0
-    model = duration_pipeline().fit(rows.where(~is_test))
-    return (model.transform(rows.where(is_test))
+    train = rows.where(~is_test)
+    encoding = restaurant_encoding(train)
+    model = duration_pipeline().fit(with_encoding(train, encoding, train))
+    return (model.transform(with_encoding(rows.where(is_test), encoding, train))
             .select("delivery_id", F.col("actual_min").cast("bigint").alias("actual_min"),
                     F.col("prediction").cast("double").alias("predicted_min")))
