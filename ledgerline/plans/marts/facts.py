@@ -57,7 +57,7 @@ def fct_order_items(items: DataFrame, orders: DataFrame, menu: DataFrame) -> Dat
     """Each line with its order's customer, restaurant, status and time.
 
     Lines whose order is missing are dropped; the menu item is optional. The
-    menu side is a reference table: Spark broadcasts it when its measured size
+    menu side is a lookup table: Spark broadcasts it when its measured size
     is under the broadcast threshold, otherwise AQE splits the hot-item
     partitions of the sort-merge join.
     """

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerline.jobs import marts
 from ledgerline.operators.ranking import count_below
-from ledgerline.plans.marts import reference_sql as ref
+from ledgerline.plans.marts import expected_sql as ref
 from tests.helpers import compare_with_sql, duckdb_rows
 
 CASES = {

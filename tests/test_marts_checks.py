@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.jobs import marts
 from ledgerline.plans.marts import checks
-from ledgerline.plans.marts import reference_sql as ref
+from ledgerline.plans.marts import expected_sql as ref
 from ledgerline.plans.marts.models import MartsModels
 from ledgerline.sources.tables import MARTS_RAW, read_tables
 from tests.helpers import compare_with_sql

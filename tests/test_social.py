@@ -6,7 +6,7 @@ import math
 import pytest
 
 from ledgerline.jobs import social
-from ledgerline.plans.social import reference_sql as ref
+from ledgerline.plans.social import expected_sql as ref
 from tests.helpers import compare_with_sql, duckdb_rows
 
 CASES = {

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.jobs import marts, social
-from ledgerline.plans.marts import reference_sql as marts_ref
-from ledgerline.plans.social import reference_sql as social_ref
+from ledgerline.plans.marts import expected_sql as marts_ref
+from ledgerline.plans.social import expected_sql as social_ref
 from ledgerline.session import run_dir
 from ledgerline.sources import sinks
 from ledgerline.sources.tables import read_table
@@ -76,7 +76,7 @@ def test_restaurant_stream_restart_drops_repeats(spark, sf01):
 
 
 def test_caller_sessions_restart_with_late_calls(spark, sf01):
-    from ledgerline.plans.calls import reference_sql as calls_ref
+    from ledgerline.plans.calls import expected_sql as calls_ref
     from ledgerline.streaming import calls as call_streams
 
     def run(base):
