@@ -15,6 +15,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import shared_dir
+
 
 def labelled_deliveries(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
     """Delivered rows with distance, pickup and a positive duration, plus order fields.
@@ -40,19 +42,17 @@ def labelled_deliveries(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
 SMOOTHING_ROWS = 20
 
 
-def restaurant_encoding(train: DataFrame) -> DataFrame:
+def restaurant_encoding(train: DataFrame, overall: float) -> DataFrame:
     """Per restaurant: its mean training duration shrunk toward the overall mean."""
-    overall = train.agg(F.avg("actual_min")).scalar()
     return (train.groupBy("restaurant")
             .agg(F.sum("actual_min").alias("_s"), F.count(F.lit(1)).alias("_n"))
-            .select("restaurant", ((F.col("_s") + overall * SMOOTHING_ROWS)
-                                   / (F.col("_n") + SMOOTHING_ROWS)).alias("restaurant_mean")))
+            .select("restaurant", ((F.col("_s") + F.lit(overall * SMOOTHING_ROWS))
+                                   / (F.col("_n") + F.lit(SMOOTHING_ROWS))).alias("restaurant_mean")))
 
 
-def with_encoding(rows: DataFrame, encoding: DataFrame, train: DataFrame) -> DataFrame:
-    overall = train.agg(F.avg("actual_min")).scalar()
+def with_encoding(rows: DataFrame, encoding: DataFrame, overall: float) -> DataFrame:
     return (rows.join(encoding, "restaurant", "left")
-            .withColumn("restaurant_mean", F.coalesce("restaurant_mean", overall).cast("double")))
+            .withColumn("restaurant_mean", F.coalesce("restaurant_mean", F.lit(overall)).cast("double")))
 
 
 def duration_pipeline() -> Pipeline:
@@ -68,12 +68,19 @@ def duration_pipeline() -> Pipeline:
 
 
 def delivery_duration_model(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
-    """Fit on rows whose delivery id is not divisible by 10; score the rest."""
-    rows = labelled_deliveries(deliveries, orders)
+    """Fit on rows whose delivery id is not divisible by 10; score the rest.
+
+    The labelled rows are checkpointed once (to the shared checkpoint folder),
+    so the encoding, the indexers and the solver each read them instead of
+    recomputing the delivery-to-order join.
+    """
+    shared_dir(deliveries.sparkSession)
+    rows = labelled_deliveries(deliveries, orders).checkpoint(eager=True)
     is_test = (F.col("delivery_id").cast("bigint") % 10) == 0
     train = rows.where(~is_test)
-    encoding = restaurant_encoding(train)
-    model = duration_pipeline().fit(with_encoding(train, encoding, train))
-    return (model.transform(with_encoding(rows.where(is_test), encoding, train))
+    overall = train.agg(F.avg("actual_min")).first()[0] or 0.0
+    encoding = restaurant_encoding(train, overall)
+    model = duration_pipeline().fit(with_encoding(train, encoding, overall))
+    return (model.transform(with_encoding(rows.where(is_test), encoding, overall))
             .select("delivery_id", F.col("actual_min").cast("bigint").alias("actual_min"),
                     F.col("prediction").cast("double").alias("predicted_min")))
