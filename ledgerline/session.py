@@ -58,15 +58,22 @@ def apply_runtime_settings(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session has none
-    (a local test run) is a fresh local folder made and recorded there.
+    It is read from ``spark.checkpoint.dir`` (or, failing that, the folder
+    already given to ``SparkContext.setCheckpointDir``). Only when neither is
+    set (a local test run) is a fresh local folder made and registered as the
+    checkpoint folder; the setting itself cannot change on a running session.
     """
+    sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="ledgerline-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(current)
+    if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
+        return current
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing
+    current = tempfile.mkdtemp(prefix="ledgerline-")
+    sc.setCheckpointDir(current)
     return current
 
 
