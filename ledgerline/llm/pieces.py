@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.shipping import ship_library
 from ledgerline.llm.tables import documents
 
 MARK = "▁"  # stands for a space in pieces
@@ -118,6 +119,7 @@ def _codec(*settings) -> PieceCodec:
 
 def encoded(text: Column, model_path: str, dropout: float = 0.1, seed: int = 1) -> Column:
     """Ids of each text and whether they decode to it: struct<ids, exact>."""
+    ship_library()
     @F.arrow_udf("ids array<int>, exact boolean")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(model_path, dropout, seed)
@@ -137,6 +139,7 @@ def encoded(text: Column, model_path: str, dropout: float = 0.1, seed: int = 1)
 
 def decoded(ids: Column, model_path: str) -> Column:
     """The text that the ids of each row stand for."""
+    ship_library()
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         codec = _codec(model_path, 0.0, 0)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.shipping import ship_library
 from ledgerline.llm.tables import documents
 from ledgerline.llm.words import SPACE, Texts, mixed, repeated, string_hashes, text_blocks, word_hashes
 
@@ -150,6 +151,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, t
 
 def judged(text: Column, field) -> Column:
     """Struct of the counts, base_failed and kept for each text."""
+    ship_library()
     fields = ", ".join(f"{c} long" for c in COUNTS)
 
     @F.arrow_udf(f"{fields}, base_failed boolean, kept boolean")

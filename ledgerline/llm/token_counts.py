@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.shipping import ship_library
 from ledgerline.llm.tables import documents
 
 MOST_KNOWN = 1_000_000
@@ -67,6 +68,7 @@ _counters: dict[str, PieceCounter] = {}
 
 def token_count(text: Column, tokenizer_path: str) -> Column:
     """Number of tokens of each text."""
+    ship_library()
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         if tokenizer_path not in _counters:

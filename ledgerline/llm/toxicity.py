@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.quality import _logistic, labelled_sample
+from ledgerline.llm.shipping import ship_library
 from ledgerline.llm.tables import documents
 
 #: Labelled documents from which insults and weights are learned, at most.
@@ -176,6 +177,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Score of each text from 0 to 1."""
+    ship_library()
     insults, weights = model.insults, model.weights
 
     @F.arrow_udf("double")
