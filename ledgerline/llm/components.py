@@ -1,0 +1,28 @@
+"""Connected components of a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.llm.tables import staged
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """For links (a, b): every linked node and the smallest node it can reach, as node and root.
+
+    In each step a node takes the smallest root among its neighbours' and then the
+    root of that root, so a chain of n links takes about log n steps.
+    """
+    both = staged(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                  .distinct(), "links")
+    roots = staged(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("root"))
+                   .withColumn("moved", F.lit(True)), "roots")
+    while not roots.where("moved").isEmpty():
+        near = (both.join(roots.select(F.col("node").alias("b"), "root"), "b")
+                .groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near")))
+        closer = roots.join(near, "node").select("node", F.col("root").alias("old"), F.least("root", "near").alias("via"))
+        jumps = roots.select(F.col("node").alias("via"), F.col("root").alias("root"))
+        roots = staged(closer.join(jumps, "via").select(
+            "node", "root", (F.col("root") != F.col("old")).alias("moved")), "roots")
+    return roots.select("node", "root")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import WHITE_SPACE, documents, staged
+from ledgerline.llm.tables import WHITE_SPACE, chosen_rows, documents, numbered, staged
 from ledgerline.session import run_dir
 
 #: Parts into which the rows of one digest are dealt, so that no task gets all copies of a text.
@@ -92,6 +92,13 @@ def new_index(spark: SparkSession) -> DigestIndex:
     return DigestIndex(spark, run_dir(spark, "digest-index"), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def unique_documents(docs: DataFrame, index: DigestIndex, ident: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows whose text is new to the index, one for each text, with the columns of ``docs``."""
+    held = numbered(docs, "dedup-documents")
+    batch = held.select(F.col(f"doc.`{ident}`").alias("id"), F.col(f"doc.`{text}`").alias("text"), "row")
+    return chosen_rows(held, dedup_batch(batch, index, "id", "text", row="row").where("kept"))
+
+
 def dedup_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which row of each group of equal texts stays, for every document."""
     return dedup_batch(documents(spark, root), new_index(spark)).select(

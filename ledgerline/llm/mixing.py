@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import WORD, documents, staged, with_running_total
+from ledgerline.llm.tables import WORD, documents, numbered, staged, with_running_total
 
 #: Words in a block, at most.
 BLOCK_WORDS = 512
@@ -125,8 +125,7 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source")
     Each pass over a source gives a document again, with the words that the pass
     takes of it and the white space before them. A column ``n_chars`` is counted anew.
     """
-    held = staged(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-                              F.monotonically_increasing_id().alias("row")), "mix-documents")
+    held = numbered(docs, "mix-documents")
     sizes = staged(held.select("row", F.col(f"doc.`{source}`").alias("source"),
                                word_count(f"doc.`{text}`").alias("size")), "mix-sizes")
     stretches = mix(sizes)[1].groupBy("row", "pass").agg(

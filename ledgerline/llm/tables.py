@@ -49,3 +49,14 @@ def with_running_total(df: DataFrame, group: str, size: Column | int, order: lis
     return (rows.join(cell_starts, (F.col(group) == F.col("_group")) & (F.col("_cell") == F.col("_in")))
             .withColumn(name, F.col("_base") + F.coalesce(F.sum("_size").over(within), F.lit(0)))
             .drop("_size", "_cell", "_group", "_in", "_base"))
+
+
+def numbered(docs: DataFrame, label: str) -> DataFrame:
+    """A written copy of ``docs``: all columns in ``doc``, and ``row``, a number that stays with the row."""
+    packed = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    return staged(docs.select(packed, F.monotonically_increasing_id().alias("row")), label)
+
+
+def chosen_rows(held: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents of ``numbered`` whose ``row`` is in ``rows``, with their own columns."""
+    return held.join(rows.select("row"), "row", "left_semi").select("doc.*")
