@@ -9,14 +9,15 @@ the space, and the triangle inequality tells which texts must meet.
   may lack up to a fifth of the shingles and so lie in another region; the text is
   therefore replicated to that many of its next rarest shingles. Two texts that
   link share at least one region.
-* Within a region the texts with the fewest shingles of their own become pivots,
-  and every text's distance to them is computed. Those within the link distance r of
-  a pivot are linked through it and need no comparison with each other. They leave
-  the region unless a text outside has a distance to the pivot less than r above theirs.
-  What stays in the region is divided again by more pivots, until nothing is left.
+* Within a region the text with the fewest shingles of its own becomes a pivot, and
+  every text's distance to it is computed. Texts within the link distance r of the
+  pivot form one component and need no comparison with each other. Texts of other
+  components become the next pivots. They are compared only with texts whose distance
+  to the first pivot differs from theirs by at most r, until each region holds a
+  single component or has no pivot left.
 
-No pair is missed and none is guessed; groups of any size need about one
-comparison for each member. Texts with the same set count as one throughout.
+No link between components is missed and none is guessed; a group of any size
+needs about one comparison for each member. Texts with the same set count as one throughout.
 
 Texts without words have an empty set and link with nothing. Texts with fewer words
 than a shingle have one shingle, the whole sequence. Equal digests of 64 bits count
@@ -29,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 
 from ledgerline.llm.components import component_roots
 from ledgerline.llm.parts import bucket_of, dealt, gathered, joined, opened, slices
@@ -40,6 +41,8 @@ WORDS = 5
 SIMILARITY = 80
 #: Each round of a region has so many times the pivots of the one before.
 MORE_PIVOTS = 8
+#: Hash classes in which shared shingles are bounded before sets are compared.
+CLASSES = 32
 #: Parts into which the copies of one set are dealt when they get their group.
 SALTS = 64
 
@@ -144,6 +147,14 @@ def _regions(sets: pa.Array, own: pa.Array) -> pa.Array:
     return pa.array(regions, pa.list_(pa.int64()))
 
 
+@F.arrow_udf(ArrayType(IntegerType()))
+def _classes(sets: pa.Array, own: pa.Array) -> pa.Array:
+    """Number of shingles, without those found nowhere else, in each of ``CLASSES`` hash classes."""
+    counts = [np.bincount((digests[alone:] % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
+              for digests, alone in zip(gathered(sets, np.uint64), own.to_pylist())]
+    return pa.array(counts, pa.list_(pa.int32()))
+
+
 @F.arrow_udf(DoubleType())
 def _distance(left: pa.Array, right: pa.Array) -> pa.Array:
     """Jaccard distance; linked texts have at most 1 - SIMILARITY / 100, exactly."""
@@ -162,57 +173,92 @@ LINK = 1 - SIMILARITY / 100
 ROUNDING = 1e-9
 
 
-def _once(members: DataFrame) -> DataFrame:
-    """Of regions with the same members one, and none with a single member."""
-    marks = members.groupBy("region").agg(
-        F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("text")).alias("mark"),
+def _open_regions(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of the regions that hold several components, with root and main.
+
+    ``main`` is the largest component in the region, NULL if all are single texts.
+    Of regions with the same members one is enough.
+    """
+    rooted = (members.join(roots.withColumnRenamed("node", "text"), "text", "left")
+              .withColumn("root", F.coalesce("root", "text")))
+    shares = rooted.groupBy("region", "root").agg(
+        F.count(F.lit(1)).alias("texts"), F.bit_xor(F.xxhash64("text")).alias("mark"),
         F.bit_xor(F.xxhash64("text", F.lit(1))).alias("mark2"))
-    chosen = marks.where("size > 1").groupBy("size", "mark", "mark2").agg(F.min("region").alias("region"))
-    return members.join(chosen.select("region"), "region", "left_semi")
+    regions = shares.groupBy("region").agg(
+        F.count(F.lit(1)).alias("roots"), F.max(F.struct("texts", "root")).alias("largest"),
+        F.bit_xor("mark").alias("mark"), F.bit_xor("mark2").alias("mark2")).where("roots > 1")
+    chosen = regions.groupBy("mark", "mark2").agg(F.min(F.struct("region", "largest")).alias("one"))
+    main = F.when(F.col("one.largest.texts") > 1, F.col("one.largest.root"))
+    return staged(rooted.join(chosen.select("one.region", main.alias("main")), "region"), "regions")
+
+
+def _pivots(members: DataFrame, each: int) -> DataFrame:
+    """In each region, the texts outside the main component with the fewest shingles of their own."""
+    rank = F.row_number().over(Window.partitionBy("region").orderBy("own", "text"))
+    return (members.where("main IS NULL OR root != main").withColumn("rank", rank).where(F.col("rank") <= each)
+            .select("region", *[F.col(c).alias(f"pivot_{c}") for c in ("text", "own", "size", "root", "far", "classes")]))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Distance of each pair (a, b) of texts."""
+    side = lambda name, content: sets.select(F.col("same").alias(name), F.col("shingles").alias(content))
+    return staged(pairs.select("a", "b").distinct().join(side("a", "left"), "a").join(side("b", "right"), "b")
+                  .select("a", "b", _distance("left", "right").alias("distance")), "distances")
+
+
+def _may_link() -> Column:
+    """Whether a member and a pivot of other components can be within the link distance.
+
+    By the triangle inequality their distances to the region's first pivot differ by no
+    more. Neither's own shingles are common to both, but all count in the union. And in
+    no class of shingles can they share more than the smaller count.
+    """
+    shared = sum((F.least(F.col("classes")[i], F.col("pivot_classes")[i]) for i in range(CLASSES)), F.lit(0))
+    enough = lambda a, b: (100 * (F.col(f"{a}size") - F.col(f"{a}own"))
+                           >= SIMILARITY * (F.col(f"{a}size") + F.col(f"{b}own")))
+    return ((F.col("root") != F.col("pivot_root")) & enough("", "pivot_") & enough("pivot_", "")
+            & (F.abs(F.col("far") - F.col("pivot_far")) <= LINK + ROUNDING)
+            & ((100 + SIMILARITY) * shared >= SIMILARITY * (F.col("size") + F.col("pivot_size"))))
 
 
-def links_between(sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect exactly the texts that near-duplicate links connect.
+def linked_components(sets: DataFrame) -> DataFrame:
+    """Components that near-duplicate links form, as node and root.
 
-    ``sets`` has one row for each distinct set: same, own and shingles.
+    ``sets`` has one row for each distinct set: same, size, own and shingles.
     """
-    members = staged(_once(sets.select(
-        F.explode(_regions("shingles", "own")).alias("region"), F.col("same").alias("text"), "own")), "regions")
-    links, pivots_each = None, 1
-    contents = sets.select("same", "shingles")
-    while not members.isEmpty():
-        rank = F.row_number().over(Window.partitionBy("region").orderBy("own", "text"))
-        pivots = (members.withColumn("rank", rank).where(F.col("rank") <= pivots_each)
-                  .select("region", F.col("text").alias("pivot"), F.col("rank").alias("pivot_rank")))
-        meetings = staged(members.join(pivots, "region").where("text != pivot")
-                          .withColumns({"a": F.least("text", "pivot"), "b": F.greatest("text", "pivot")}), "meetings")
-        compared = staged(
-            meetings.select("a", "b").distinct()
-            .join(contents.select(F.col("same").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(contents.select(F.col("same").alias("b"), F.col("shingles").alias("right")), "b")
-            .select("a", "b", _distance("left", "right").alias("distance")), "distances")
-        found = compared.where(F.col("distance") <= LINK).select("a", "b")
-        links = found if links is None else links.unionByName(found)
-        placed = staged(meetings.join(compared, ["a", "b"]).join(pivots.select(
-            "region", F.col("pivot").alias("text"), F.lit(True).alias("is_pivot")), ["region", "text"], "left")
-            .where("is_pivot IS NULL").select("region", "text", "own", "pivot", "distance"), "placed")
-        outside = placed.where(F.col("distance") > LINK).groupBy("region", "pivot").agg(F.min("distance").alias("nearest"))
-        # linked to a pivot, and too near to it to link with any text that isn't
-        settled = (F.col("distance") <= LINK) & (
-            F.col("nearest").isNull() | (F.col("distance") + LINK + ROUNDING < F.col("nearest")))
-        left = (placed.join(outside, ["region", "pivot"], "left").groupBy("region", "text", "own")
-                .agg(F.bool_or(settled).alias("settled")).where("NOT settled").drop("settled"))
-        members = staged(_once(left), "regions")
-        pivots_each *= MORE_PIVOTS
-    return links if links is not None else contents.select(F.col("same").alias("a"), F.col("same").alias("b")).limit(0)
+    ordered = {"a": F.least("text", "pivot_text"), "b": F.greatest("text", "pivot_text")}
+    roots = component_roots(sets.select(F.col("same").alias("a"), F.col("same").alias("b")).limit(0))
+    placed = sets.select(F.col("same").alias("text"), "size", "own", F.lit(None).cast("double").alias("far"),
+                         _regions("shingles", "own").alias("regions"), _classes("shingles", "own").alias("classes"))
+    members = _open_regions(placed.withColumn("region", F.explode("regions")).drop("regions"), roots)
+    first = _pivots(members, 1)
+    met = staged(members.drop("far").join(first, "region").where("text != pivot_text").withColumns(ordered), "met")
+    compared = _compared(met, sets)
+    links = compared.where(F.col("distance") <= LINK).select("a", "b")
+    members = met.join(compared, ["a", "b"]).select(
+        "region", "text", "size", "own", F.col("distance").alias("far"), "classes")
+    each = 1
+    while True:
+        roots = component_roots(links)
+        members = _open_regions(members, roots)
+        if members.isEmpty():
+            return roots
+        pivots = staged(_pivots(members, each), "pivots")
+        pairs = members.join(pivots, "region").where(_may_link()).select(
+            *[column.alias(name) for name, column in ordered.items()])
+        compared = _compared(pairs, sets)
+        links = links.unionByName(compared.where(F.col("distance") <= LINK).select("a", "b"))
+        members = (members.join(pivots.select("region", F.col("pivot_text").alias("text")), ["region", "text"], "left_anti")
+                   .drop("root", "main"))
+        each *= MORE_PIVOTS
 
 
 def near_duplicate_groups(docs: DataFrame, ident: str = "doc_id", text: str = "text") -> DataFrame:
     """For every row: ident, n_shingles and component_id, the smallest id that links lead to."""
     rows = shingle_sets(docs, ident, text)
     candidates = rows.where("shingles IS NOT NULL")
-    distinct = staged(candidates.select("same", "own", "shingles").dropDuplicates(["same"]), "distinct-sets")
-    roots = component_roots(links_between(distinct))
+    distinct = staged(candidates.select("same", F.col("n_shingles").alias("size"), "own", "shingles").dropDuplicates(["same"]), "distinct-sets")
+    roots = linked_components(distinct)
     salt: Column = F.pmod(F.xxhash64("id"), F.lit(SALTS))
     parts = candidates.groupBy("same", salt.alias("salt")).agg(F.min("id").alias("least"))
     groups = staged(parts.groupBy("same").agg(F.min("least").alias("least"))
