@@ -215,7 +215,8 @@ def without_repeats(docs: DataFrame, ident: str = "doc_id", text: str = "text")
     by_part = rows.groupBy("part")
     runs = (by_part.applyInArrow(_ask_runs(buckets), PACKED)
             .groupBy("bucket").applyInArrow(_match_runs, ANSWER))
-    windows = (by_part.cogroup(runs.groupBy("part")).applyInArrow(_ask_windows(buckets), PACKED)
+    unsettled = runs.select("part", "unsettled").where("unsettled IS NOT NULL")
+    windows = (by_part.cogroup(unsettled.groupBy("part")).applyInArrow(_ask_windows(buckets), PACKED)
                .groupBy("bucket").applyInArrow(_match_windows, ANSWER))
     found = by_part.cogroup(runs.unionByName(windows).groupBy("part")).applyInArrow(
         _remove, "id long, n_bytes long, spans array<struct<begin: long, end: long>>, kept binary")
