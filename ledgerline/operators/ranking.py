@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import shared_dir
+
 
 def count_below(df: DataFrame, value: str, name: str, partitions: int | None = None) -> DataFrame:
     """``df`` plus ``name`` = number of rows whose ``value`` is strictly smaller.
@@ -24,6 +26,9 @@ def count_below(df: DataFrame, value: str, name: str, partitions: int | None = N
     counts = (df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
               .repartitionByRange(n_parts, value)
               .withColumn("_pid", F.spark_partition_id()))
+    # ranks and offsets must see the same partitions, so both read one stored copy
+    shared_dir(spark)
+    counts = counts.checkpoint(eager=True)
     local = Window.partitionBy("_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     with_local = counts.withColumn("_local", F.coalesce(F.sum("_c").over(local), F.lit(0)))
     totals = counts.groupBy("_pid").agg(F.sum("_c").alias("_t"))

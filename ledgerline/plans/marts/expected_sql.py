@@ -167,9 +167,11 @@ WINDOW w AS (PARTITION BY customer_id ORDER BY order_date ASC NULLS LAST
 
 RPT_MENU_ITEM_SALES_MOMENTUM = """
 SELECT menu_item_id, order_date, daily_sales_usd,
-       (lag(daily_sales_usd, 1, 0) OVER w)::DECIMAL(20,2) AS previous_day_sales_usd,
-       (daily_sales_usd - lag(daily_sales_usd, 1, 0) OVER w)::DOUBLE
-           / nullif(lag(daily_sales_usd, 1, 1) OVER w, 0)::DOUBLE AS daily_sales_growth_rate
+       (CASE WHEN row_number() OVER w = 1 THEN 0 ELSE lag(daily_sales_usd) OVER w END)::DECIMAL(20,2)
+           AS previous_day_sales_usd,
+       CASE WHEN row_number() OVER w = 1 THEN daily_sales_usd::DOUBLE
+            ELSE (daily_sales_usd - lag(daily_sales_usd) OVER w)::DOUBLE
+                 / nullif(lag(daily_sales_usd) OVER w, 0)::DOUBLE END AS daily_sales_growth_rate
 FROM (SELECT menu_item_id, ordered_at::DATE AS order_date,
              sum(line_total_usd)::DECIMAL(20,2) AS daily_sales_usd
       FROM fct_order_items GROUP BY 1, 2)

@@ -82,7 +82,7 @@ def fct_orders_incremental(spark: SparkSession, orders: DataFrame, items: DataFr
     aggregates only the new orders' lines.
     """
     part = sinks.bucket_of(["order_id"], buckets)
-    if full_refresh or not path_exists(spark, path):
+    if full_refresh or not sinks.keyed_exists(spark, path):
         _rebuild(facts.fct_orders(orders, items, deliveries), path, part,
                  F.col("ordered_at"), "timestamp_ntz")
         return sinks.read_keyed(spark, path)
@@ -101,7 +101,7 @@ def fct_deliveries_incremental(spark: SparkSession, deliveries: DataFrame, path:
                                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Load deliveries completed after the target's latest ``delivered_at``."""
     part = sinks.bucket_of(["delivery_id"], buckets)
-    if full_refresh or not path_exists(spark, path):
+    if full_refresh or not sinks.keyed_exists(spark, path):
         _rebuild(facts.fct_deliveries(deliveries), path, part, F.col("delivered_at"), "timestamp_ntz")
         return sinks.read_keyed(spark, path)
     cursor = _cursor(spark, path, F.col("delivered_at"), EPOCH_CURSOR)
@@ -116,7 +116,7 @@ def fct_order_items_incremental(spark: SparkSession, items: DataFrame, orders: D
                                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Load lines whose id is numerically above the largest loaded id ('10' follows '9')."""
     part = sinks.bucket_of(["order_item_id"], buckets)
-    if full_refresh or not path_exists(spark, path):
+    if full_refresh or not sinks.keyed_exists(spark, path):
         _rebuild(facts.fct_order_items(items, orders, menu), path, part,
                  F.col("order_item_id").cast("bigint"), "bigint")
         return sinks.read_keyed(spark, path)
@@ -150,7 +150,7 @@ def fct_daily_revenue_incremental(spark: SparkSession, orders_fact: DataFrame, p
     every non-NULL date before the edge.
     """
     part = sinks.date_part("revenue_date")
-    if full_refresh or not path_exists(spark, path):
+    if full_refresh or not sinks.keyed_exists(spark, path):
         _rebuild(facts.fct_daily_revenue(orders_fact), path, part)
         return sinks.read_keyed(spark, path)
     edge = _edge(as_of, days)
@@ -177,7 +177,7 @@ def fct_restaurant_daily_incremental(spark: SparkSession, orders_fact: DataFrame
                                      full_refresh: bool = False) -> DataFrame:
     """Recompute restaurant-days on or after ``as_of - days``; older days stay frozen."""
     part = sinks.date_part("revenue_date")
-    if full_refresh or not path_exists(spark, path):
+    if full_refresh or not sinks.keyed_exists(spark, path):
         _rebuild(facts.fct_restaurant_daily(orders_fact), path, part)
         return sinks.read_keyed(spark, path)
     edge = _edge(as_of, days)

@@ -60,17 +60,18 @@ def rpt_customer_30_day_average_spend(orders_fact: DataFrame, periods: int = 30)
 def rpt_menu_item_sales_momentum(order_items_fact: DataFrame) -> DataFrame:
     """Daily sales per item, the previous sales day's value and the growth rate.
 
-    previous = lag(x, 1, 0); growth = (x - previous) / lag(x, 1, 1), NULL when
-    that divisor is 0. An item's first growth rate therefore equals its sales.
+    An item's first sales day has no day before it: the previous value is 0 and the
+    growth rate equals the sales. Later on, growth over a day without sales is NULL.
     """
     daily = (order_items_fact
              .groupBy("menu_item_id", F.to_date("ordered_at").alias("order_date"))
              .agg(F.sum("line_total_usd").cast("decimal(20,2)").alias("daily_sales_usd")))
     w = Window.partitionBy("menu_item_id").orderBy(F.col("order_date").asc_nulls_last())
     x = F.col("daily_sales_usd")
-    prev = F.lag(x, 1, 0).over(w).cast("decimal(20,2)")
-    divisor = F.lag(x, 1, 1).over(w)
-    growth = F.when(divisor != 0, (x - prev).cast("double") / divisor.cast("double"))
+    first = F.row_number().over(w) == 1
+    prev = F.when(first, F.lit(0)).otherwise(F.lag(x).over(w)).cast("decimal(20,2)")
+    growth = (F.when(first, x.cast("double"))
+              .when(prev != 0, (x - prev).cast("double") / prev.cast("double")))
     return daily.select(
         "menu_item_id", "order_date", "daily_sales_usd",
         prev.alias("previous_day_sales_usd"),

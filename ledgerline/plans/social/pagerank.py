@@ -74,6 +74,8 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = DAMPING,
         state = nxt.drop("old")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still changed by {change} after {max_iterations} iterations")
     return state.select(F.col("node").alias("user_id"), "rank", "in_degree", "out_degree")
 
 

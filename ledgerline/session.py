@@ -60,7 +60,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir`` (or, failing that, the folder
     already given to ``SparkContext.setCheckpointDir``). Only when neither is
-    set (a local test run) is a fresh local folder made and registered as the
+    set, and Spark runs in one process, is a fresh local folder made and registered as the
     checkpoint folder; the setting itself cannot change on a running session.
     """
     sc = spark.sparkContext
@@ -72,6 +72,8 @@ def shared_dir(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     current = tempfile.mkdtemp(prefix="ledgerline-")
     sc.setCheckpointDir(current)
     return current

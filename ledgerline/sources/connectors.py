@@ -49,7 +49,11 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, columns=None, propertie
 
 
 def jdbc_incremental_scan(spark: SparkSession, url: str, table: str, column: str, cursor,
-                          columns=None, properties: dict | None = None) -> DataFrame:
-    """Rows whose ``column`` is strictly after ``cursor``; no upper bound."""
-    df = jdbc_scan(spark, url, table, columns, properties)
+                          columns=None, properties: dict | None = None, **partitioning) -> DataFrame:
+    """Rows whose ``column`` is strictly after ``cursor``; no upper bound.
+
+    ``partitioning`` (partition_column, its bounds, num_partitions) reads over
+    several connections, as in ``jdbc_scan``.
+    """
+    df = jdbc_scan(spark, url, table, columns, properties, **partitioning)
     return df.where(F.col(column) > F.lit(cursor).cast("timestamp_ntz"))

@@ -2,11 +2,11 @@
 
 A keyed table is stored partitioned by a *function of its key* (a hash bucket
 of the key, or the date for daily facts), in a hidden ``_part`` column. An
-updated row therefore never changes partition, and an upsert rewrites only
-the partitions its batch touches: the touched partitions' surviving rows plus
-the batch are first written to a staging folder (cutting the lineage to the
-target), then swapped in with dynamic partition overwrite. Untouched
-partitions are never rewritten.
+updated row therefore never changes partition. An upsert adds new keys as new
+files. Only partitions that hold a replaced key are rewritten: their surviving rows
+plus the batch are first written to a staging folder (cutting the lineage to the
+target), then swapped in with dynamic partition overwrite. A large partition is
+written by several tasks.
 
 The layout (hash buckets of the key, or a date) is stored beside the data
 in ``_layout``, together with the schema in ``_schema``. A bucketed table
@@ -105,6 +105,11 @@ def date_part(col: str) -> Layout:
     return Layout("date", (col,))
 
 
+def keyed_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a keyed table was completely created; its layout is written last."""
+    return path_exists(spark, f"{path.rstrip('/')}/{LAYOUT_DIR}/_SUCCESS")
+
+
 def read_layout(spark: SparkSession, path: str) -> Layout:
     row = spark.read.parquet(f"{path.rstrip('/')}/{LAYOUT_DIR}").first()
     spec = json.loads(row["layout"])
@@ -144,7 +149,7 @@ def create_keyed(df: DataFrame, path: str, layout: Layout, summary: list[Column]
     staged, stage_path = _stage(spark, df)
     result = staged.agg(*summary).first() if summary else None
     layout = layout.sized_for(_bytes_under(spark, stage_path))
-    (staged.withColumn(PART, layout.column()).repartition(PART).write.mode("overwrite")
+    (staged.withColumn(PART, layout.column()).hint("rebalance", PART).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(PART).parquet(path))
     spark.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite") \
         .parquet(f"{path.rstrip('/')}/{SCHEMA_DIR}")
@@ -187,7 +192,7 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     nothing, as in SQL's ``IN``, unless ``null_safe`` (NULL is then a key value).
     ``summary`` aggregates are evaluated over the batch rows and returned.
     """
-    if not path_exists(spark, path):
+    if not keyed_exists(spark, path):
         return create_keyed(batch, path, layout, summary)
     part = read_layout(spark, path).column()
     target = _read_with_part(spark, path)
@@ -203,16 +208,25 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     for i, k in enumerate(hit_keys):
         c = F.col(k).eqNullSafe(F.col(f"_hit_{i}")) if null_safe else F.col(k) == F.col(f"_hit_{i}")
         cond = c if cond is None else cond & c
-    in_touched = target.join(staged_batch.select(PART).distinct(), PART, "left_semi")
+    touched = [r[0] for r in staged_batch.select(PART).distinct().collect()]
+    in_touched = target.where(F.col(PART).isin(touched))
+    held = [r[0] for r in in_touched.join(hits, cond).select(PART).distinct().collect()]
     doomed = F.coalesce(F.col("_hit"), F.lit(False))
     if match is not None:
         doomed = doomed & F.coalesce(match, F.lit(False))
-    survivors = in_touched.join(hits, cond, "left").where(~doomed).select(*cols)
-    staged, new_path = _stage(spark, survivors.unionByName(staged_batch.select(*cols)))
-    (staged.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PART).parquet(path))
+    # partitions without any of the keys only gain files; a replay then finds the keys and replaces them
+    (staged_batch.where(~F.col(PART).isin(held)).select(*cols).hint("rebalance", PART)
+     .write.mode("append").partitionBy(PART).parquet(path))
+    new_path = None
+    if held:
+        survivors = target.where(F.col(PART).isin(held)).join(hits, cond, "left").where(~doomed).select(*cols)
+        replaced = staged_batch.where(F.col(PART).isin(held)).select(*cols)
+        staged, new_path = _stage(spark, survivors.unionByName(replaced))
+        (staged.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PART).parquet(path))
     _remove_own(spark, batch_path)
-    _remove_own(spark, new_path)
+    if new_path:
+        _remove_own(spark, new_path)
     return result
 
 

@@ -17,7 +17,7 @@ SESSION_GAP_SECONDS = 30 * 60
 def calls_stream_load(spark: SparkSession, source: str, employees: DataFrame, files: DataFrame,
                       target_path: str, state_path: str, checkpoint: str,
                       trigger: str = "availableNow", max_files_per_trigger: int | None = None,
-                      wait: bool = True):
+                      wait: bool = True, audit_path: str | None = None):
     """New call files arrive as a stream; each micro-batch is one incremental load.
 
     Batches apply in arrival order against one target and cursor. Replaying a
@@ -27,7 +27,7 @@ def calls_stream_load(spark: SparkSession, source: str, employees: DataFrame, fi
     stream = file_stream(spark, source, RAW_SCHEMAS["support_calls"], max_files_per_trigger)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        calls_incremental_load(spark, batch, employees, files, target_path, state_path)
+        calls_incremental_load(spark, batch, employees, files, target_path, state_path, audit_path)
 
     return run_foreach_batch(stream, apply, checkpoint, trigger, wait=wait)
 

@@ -21,7 +21,7 @@ def file_stream(spark: SparkSession, source: str, schema: str, max_files_per_tri
     that matches only it.
     """
     if _is_file(spark, source):
-        source = source + "*"
+        source = f"{source[:-1]}[{source[-1]}]"
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
