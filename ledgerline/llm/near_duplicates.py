@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from ledgerline.llm.components import component_roots
 from ledgerline.llm.parts import bucket_of, dealt, gathered, joined, opened, slices
@@ -40,9 +40,9 @@ from ledgerline.llm.words import Texts, mixed, word_hashes
 WORDS = 5
 SIMILARITY = 80
 #: Each round of a region has so many times the pivots of the one before.
-MORE_PIVOTS = 8
-#: Hash classes in which shared shingles are bounded before sets are compared.
-CLASSES = 32
+MORE_PIVOTS = 64
+#: Numbers of 64 bits in a text's sketch, which bounds how far sets differ before they are compared.
+SKETCH = 16
 #: Parts into which the copies of one set are dealt when they get their group.
 SALTS = 64
 
@@ -147,12 +147,12 @@ def _regions(sets: pa.Array, own: pa.Array) -> pa.Array:
     return pa.array(regions, pa.list_(pa.int64()))
 
 
-@F.arrow_udf(ArrayType(IntegerType()))
-def _classes(sets: pa.Array, own: pa.Array) -> pa.Array:
-    """Number of shingles, without those found nowhere else, in each of ``CLASSES`` hash classes."""
-    counts = [np.bincount((digests[alone:] % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
-              for digests, alone in zip(gathered(sets, np.uint64), own.to_pylist())]
-    return pa.array(counts, pa.list_(pa.int32()))
+@F.arrow_udf(ArrayType(LongType()))
+def _sketches(sets: pa.Array, own: pa.Array) -> pa.Array:
+    """One bit for each hash class: whether it has an odd number of the shingles that also occur elsewhere."""
+    bits = [np.bincount((digests[alone:] % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+            for digests, alone in zip(gathered(sets, np.uint64), own.to_pylist())]
+    return pa.array([np.packbits(odd.astype(np.uint8)).view(np.int64) for odd in bits], pa.list_(pa.int64()))
 
 
 @F.arrow_udf(DoubleType())
@@ -196,7 +196,7 @@ def _pivots(members: DataFrame, each: int) -> DataFrame:
     """In each region, the texts outside the main component with the fewest shingles of their own."""
     rank = F.row_number().over(Window.partitionBy("region").orderBy("own", "text"))
     return (members.where("main IS NULL OR root != main").withColumn("rank", rank).where(F.col("rank") <= each)
-            .select("region", *[F.col(c).alias(f"pivot_{c}") for c in ("text", "own", "size", "root", "far", "classes")]))
+            .select("region", *[F.col(c).alias(f"pivot_{c}") for c in ("text", "own", "size", "root", "far", "sketch")]))
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -210,15 +210,27 @@ def _may_link() -> Column:
     """Whether a member and a pivot of other components can be within the link distance.
 
     By the triangle inequality their distances to the region's first pivot differ by no
-    more. Neither's own shingles are common to both, but all count in the union. And in
-    no class of shingles can they share more than the smaller count.
+    more. Neither's own shingles are common to both, but all count in the union. And
+    each bit in which their sketches differ stands for a shingle that only one has.
     """
-    shared = sum((F.least(F.col("classes")[i], F.col("pivot_classes")[i]) for i in range(CLASSES)), F.lit(0))
+    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("pivot_sketch")[i])) for i in range(SKETCH)),
+                    F.col("own") + F.col("pivot_own"))
     enough = lambda a, b: (100 * (F.col(f"{a}size") - F.col(f"{a}own"))
                            >= SIMILARITY * (F.col(f"{a}size") + F.col(f"{b}own")))
     return ((F.col("root") != F.col("pivot_root")) & enough("", "pivot_") & enough("pivot_", "")
             & (F.abs(F.col("far") - F.col("pivot_far")) <= LINK + ROUNDING)
-            & ((100 + SIMILARITY) * shared >= SIMILARITY * (F.col("size") + F.col("pivot_size"))))
+            & ((100 + SIMILARITY) * differing <= (100 - SIMILARITY) * (F.col("size") + F.col("pivot_size"))))
+
+
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` once ``links`` have joined some components; only these are worked on."""
+    end = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    between = links.join(end("a"), "a", "left").join(end("b"), "b", "left").select(
+        F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))
+    found = component_roots(between)
+    moved = (roots.join(found.select(F.col("node").alias("root"), F.col("root").alias("next")), "root", "left")
+             .select("node", F.coalesce("next", "root").alias("root")))
+    return staged(moved.unionByName(found.join(roots, "node", "left_anti")), "merged-roots")
 
 
 def linked_components(sets: DataFrame) -> DataFrame:
@@ -229,17 +241,16 @@ def linked_components(sets: DataFrame) -> DataFrame:
     ordered = {"a": F.least("text", "pivot_text"), "b": F.greatest("text", "pivot_text")}
     roots = component_roots(sets.select(F.col("same").alias("a"), F.col("same").alias("b")).limit(0))
     placed = sets.select(F.col("same").alias("text"), "size", "own", F.lit(None).cast("double").alias("far"),
-                         _regions("shingles", "own").alias("regions"), _classes("shingles", "own").alias("classes"))
+                         _regions("shingles", "own").alias("regions"), _sketches("shingles", "own").alias("sketch"))
     members = _open_regions(placed.withColumn("region", F.explode("regions")).drop("regions"), roots)
     first = _pivots(members, 1)
     met = staged(members.drop("far").join(first, "region").where("text != pivot_text").withColumns(ordered), "met")
     compared = _compared(met, sets)
-    links = compared.where(F.col("distance") <= LINK).select("a", "b")
+    roots = component_roots(compared.where(F.col("distance") <= LINK))
     members = met.join(compared, ["a", "b"]).select(
-        "region", "text", "size", "own", F.col("distance").alias("far"), "classes")
-    each = 1
+        "region", "text", "size", "own", F.col("distance").alias("far"), "sketch")
+    each = MORE_PIVOTS
     while True:
-        roots = component_roots(links)
         members = _open_regions(members, roots)
         if members.isEmpty():
             return roots
@@ -247,7 +258,7 @@ def linked_components(sets: DataFrame) -> DataFrame:
         pairs = members.join(pivots, "region").where(_may_link()).select(
             *[column.alias(name) for name, column in ordered.items()])
         compared = _compared(pairs, sets)
-        links = links.unionByName(compared.where(F.col("distance") <= LINK).select("a", "b"))
+        roots = _merged(roots, compared.where(F.col("distance") <= LINK).select("a", "b"))
         members = (members.join(pivots.select("region", F.col("pivot_text").alias("text")), ["region", "text"], "left_anti")
                    .drop("root", "main"))
         each *= MORE_PIVOTS
