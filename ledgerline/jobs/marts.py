@@ -202,10 +202,13 @@ def order_amount_quantiles_approx(spark, root) -> DataFrame:
     return analytics.order_amount_quantiles(models(spark, root).raw["raw_orders"])
 
 
-def restaurant_revenue_stream(spark, root, trigger: str = "availableNow") -> DataFrame:
-    """Stream raw orders into per-restaurant daily revenue; return the table."""
+def restaurant_revenue_stream(spark, root, trigger: str = "availableNow", base: str | None = None) -> DataFrame:
+    """Stream raw orders into per-restaurant daily revenue; return the table.
+
+    A run with the ``base`` folder of an earlier one resumes it.
+    """
     apply_runtime_settings(spark)
-    base = run_dir(spark, "orders-stream")
+    base = base or run_dir(spark, "orders-stream")
     marts_streams.restaurant_revenue_stream(spark, table_path(root, "raw_orders"), f"{base}/ledger",
                                             f"{base}/daily", f"{base}/checkpoint", trigger)
     return sinks.read_keyed(spark, f"{base}/daily")

@@ -9,7 +9,7 @@ from ledgerline.operators import sketches
 from ledgerline.plans.social import ingest, tweets
 from ledgerline.session import apply_runtime_settings, run_dir
 from ledgerline.sources import sinks
-from ledgerline.sources.tables import read_table, table_path
+from ledgerline.sources.tables import RAW_SCHEMAS, read_table, table_path
 from ledgerline.streaming import social as social_streams
 
 
@@ -82,26 +82,38 @@ def follower_quantiles_by_lang_approx(spark, root) -> DataFrame:
                                         {"p50": 0.5, "p90": 0.9, "p99": 0.99}, dtype="bigint")
 
 
-def social_ingest(spark, root, output_path: str | None = None) -> DataFrame:
-    """Write the flat tables under ``output_path`` (a fresh run folder by default)."""
+def social_ingest(spark, root, output_path: str | None = None, capture: str | None = None) -> DataFrame:
+    """Write the flat tables under ``output_path`` (a fresh run folder by default).
+
+    ``capture`` is a file or folder of newline-delimited JSON to load instead of the
+    ``raw_tweets`` table under ``root``.
+    """
     apply_runtime_settings(spark)
-    return ingest.social_ingest(spark, table_path(root, "raw_tweets"),
-                                output_path or run_dir(spark, "social"))
+    output_path = output_path or run_dir(spark, "social")
+    if capture:
+        return ingest.social_ingest(spark, capture, output_path, "json", RAW_SCHEMAS["raw_tweets"])
+    return ingest.social_ingest(spark, table_path(root, "raw_tweets"), output_path)
+
 
+def hashtag_stream_counts(spark, root, trigger: str = "availableNow", base: str | None = None) -> DataFrame:
+    """Stream the capture into running hashtag counts; return the count table.
 
-def hashtag_stream_counts(spark, root, trigger: str = "availableNow") -> DataFrame:
-    """Stream the capture into running hashtag counts; return the count table."""
+    A run with the ``base`` folder of an earlier one resumes it.
+    """
     apply_runtime_settings(spark)
-    base = run_dir(spark, "hashtag-stream")
+    base = base or run_dir(spark, "hashtag-stream")
     social_streams.hashtag_stream_counts(spark, table_path(root, "raw_tweets"), f"{base}/counts",
                                          f"{base}/checkpoint", trigger)
     return sinks.read_keyed(spark, f"{base}/counts")
 
 
-def tweet_window_counts_stream(spark, root, trigger: str = "availableNow") -> DataFrame:
-    """Stream the capture into 10-minute window counts; return the window table."""
+def tweet_window_counts_stream(spark, root, trigger: str = "availableNow", base: str | None = None) -> DataFrame:
+    """Stream the capture into 10-minute window counts; return the window table.
+
+    A run with the ``base`` folder of an earlier one resumes it.
+    """
     apply_runtime_settings(spark)
-    base = run_dir(spark, "window-stream")
+    base = base or run_dir(spark, "window-stream")
     social_streams.tweet_window_counts_stream(spark, table_path(root, "raw_tweets"), f"{base}/ledger",
                                               f"{base}/windows", f"{base}/checkpoint", trigger)
     return sinks.read_keyed(spark, f"{base}/windows")

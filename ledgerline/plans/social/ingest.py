@@ -30,10 +30,7 @@ def social_ingest(spark: SparkSession, input_path: str, output_path: str,
     out = output_path.rstrip("/")
     sinks.table_replace(tweets_flatten(raw), f"{out}/tweets")
     sinks.table_replace(hashtags_explode(raw), f"{out}/tweet_hashtags")
-    counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("table_name"), "rows")
-              for name in ("tweets", "tweet_hashtags")]
-    return counts[0].unionByName(counts[1])
+    return table_row_counts({name: spark.read.parquet(f"{out}/{name}") for name in ("tweets", "tweet_hashtags")})
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerline.jobs import social
 from ledgerline.plans.calls import telephony
 from ledgerline.plans.social import ingest, tweets
 from ledgerline.session import run_dir
@@ -36,6 +37,14 @@ def test_social_ingest_from_json(spark, sf001):
     assert again == counts
 
 
+def test_ingest_job_reads_a_json_capture(spark, sf001):
+    raw = read_table(spark, sf001, "raw_tweets")
+    src = run_dir(spark, "test-capture")
+    raw.write.json(src)
+    assert_same_rows([tuple(r) for r in social.social_ingest(spark, sf001, capture=src).collect()],
+                     [tuple(r) for r in social.social_ingest(spark, sf001).collect()])
+
+
 def test_csv_export(spark):
     folder = run_dir(spark, "test-csv")
     os.makedirs(folder)

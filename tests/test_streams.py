@@ -23,6 +23,17 @@ def test_registered_streams_match_sql(spark, request, dataset):
     compare_with_sql(marts.restaurant_revenue_stream(spark, root), root, marts_ref.RESTAURANT_REVENUE_STREAM)
 
 
+@pytest.mark.parametrize("module,name", [(social, "hashtag_stream_counts"), (social, "tweet_window_counts_stream"),
+                                         (marts, "restaurant_revenue_stream")])
+def test_stream_job_resumes_in_its_folder(spark, sf001, module, name):
+    base = run_dir(spark, f"test-resumed-{name}")
+    job = getattr(module, name)
+    first = sorted(map(str, job(spark, sf001, base=base).collect()))
+    assert first and sorted(map(str, job(spark, sf001, base=base).collect())) == first
+    batches = spark.read.text(f"{base}/checkpoint/commits").select("_metadata.file_name").distinct()
+    assert batches.count() == 1  # the second run found nothing new
+
+
 def _two_starts(spark, root, table, run):
     """Stream half the files, restart from the checkpoint with the rest added."""
     base = run_dir(spark, f"test-{table}")
