@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.plans.marts import facts
+from ledgerline.plans.marts.staging import stg_order_items
 from ledgerline.session import path_exists
 from ledgerline.sources import sinks
 
@@ -111,18 +112,22 @@ def fct_deliveries_incremental(spark: SparkSession, deliveries: DataFrame, path:
     return sinks.read_keyed(spark, path)
 
 
-def fct_order_items_incremental(spark: SparkSession, items: DataFrame, orders: DataFrame,
+def order_items_after(raw_items: DataFrame, cursor: int) -> DataFrame:
+    """Staged lines with a larger id; filtered before staging, so the scan can skip row groups."""
+    return stg_order_items(raw_items.where(F.col("order_item_id") > F.lit(cursor)))
+
+
+def fct_order_items_incremental(spark: SparkSession, raw_items: DataFrame, orders: DataFrame,
                                 menu: DataFrame, path: str, full_refresh: bool = False,
                                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Load lines whose id is numerically above the largest loaded id ('10' follows '9')."""
+    """Load raw lines whose id is numerically above the largest loaded id (10 follows 9)."""
     part = sinks.bucket_of(["order_item_id"], buckets)
     if full_refresh or not sinks.keyed_exists(spark, path):
-        _rebuild(facts.fct_order_items(items, orders, menu), path, part,
+        _rebuild(facts.fct_order_items(stg_order_items(raw_items), orders, menu), path, part,
                  F.col("order_item_id").cast("bigint"), "bigint")
         return sinks.read_keyed(spark, path)
     cursor = _cursor(spark, path, F.col("order_item_id").cast("bigint"), 0)
-    new_items = items.where(F.col("order_item_id").cast("bigint") > F.lit(cursor))
-    batch = facts.fct_order_items(new_items, orders, menu)
+    batch = facts.fct_order_items(order_items_after(raw_items, cursor), orders, menu)
     _load(spark, batch, path, ["order_item_id"], part, F.col("order_item_id").cast("bigint"),
           "bigint", cursor)
     return sinks.read_keyed(spark, path)

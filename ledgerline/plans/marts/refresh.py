@@ -59,7 +59,7 @@ def refresh_models(spark: SparkSession, raw: dict[str, DataFrame], root: str, as
     out = WrittenModels(spark, root, staging)
     inc.fct_orders_incremental(spark, staging.stg_orders, staging.stg_order_items,
                                staging.stg_deliveries, out.path("fct_orders"), full_refresh)
-    inc.fct_order_items_incremental(spark, staging.stg_order_items, staging.stg_orders,
+    inc.fct_order_items_incremental(spark, raw["raw_order_items"], staging.stg_orders,
                                     staging.stg_menu_items, out.path("fct_order_items"), full_refresh)
     inc.fct_deliveries_incremental(spark, staging.stg_deliveries, out.path("fct_deliveries"),
                                    full_refresh)

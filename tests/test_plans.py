@@ -4,6 +4,7 @@ import pytest
 
 from ledgerline.jobs import calls, marts, social
 from ledgerline.plans.calls.enrich import calls_detect_new
+from ledgerline.plans.marts.incremental import order_items_after
 from ledgerline.sources.tables import read_table
 
 READ_ONLY_JOBS = [
@@ -32,6 +33,11 @@ def test_cursor_filter_is_pushed_to_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(call_time), GreaterThan(call_time," in plan
 
 
+def test_order_line_cursor_is_pushed_to_the_scan(spark, sf001):
+    plan = _plan(order_items_after(read_table(spark, sf001, "raw_order_items"), 100))
+    assert "GreaterThan(order_item_id,100)" in plan
+
+
 def test_nested_columns_are_pruned(spark, sf001):
     plan = _plan(social.hashtags_explode(spark, sf001))
     assert "ReadSchema: struct<id_str:string,lang:string,entities:struct<hashtags:array<struct<text:string>>>>" \

@@ -166,11 +166,11 @@ def test_schema_change_is_refused(spark):
 
 def _item_rows(spark, ids):
     t = dt.datetime(2026, 7, 1, 12)
-    items = spark.createDataFrame([(str(i), "1", "m", 1, D("1.00"), D("1.00")) for i in ids],
-                                  "order_item_id string, order_id string, menu_item_id string, quantity int, "
-                                  "unit_price_usd decimal(10,2), line_total_usd decimal(10,2)")
+    items = spark.createDataFrame([(i, 1, 5, 1, 1.0) for i in ids],
+                                  "order_item_id long, order_id long, menu_item_id long, quantity int, "
+                                  "unit_price_usd double")
     orders = _orders(spark, [("1", "c", "r", "delivered", "card", D("1.00"), t)])
-    menu = spark.createDataFrame([("m", "r", "x", "main", D("1.00"), True)],
+    menu = spark.createDataFrame([("5", "r", "x", "main", D("1.00"), True)],
                                  "menu_item_id string, restaurant_id string, item_name string, category string, "
                                  "price_usd decimal(10,2), is_available boolean")
     return items, orders, menu
