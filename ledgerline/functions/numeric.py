@@ -55,8 +55,3 @@ def round_half_away(x: Column | str, scale: int, precision: int = 38) -> Column:
 def to_cents(x: Column | str, precision: int = 10) -> Column:
     """A double amount narrowed to ``decimal(precision, 2)``."""
     return round_half_away(x, 2, precision)
-
-
-def round_double(x: Column | str, scale: int) -> Column:
-    """Round a double to ``scale`` places, halves away from zero, as a double."""
-    return round_half_away(x, scale).cast("double")

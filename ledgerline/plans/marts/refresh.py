@@ -1,6 +1,6 @@
 """Refresh the whole star schema in dependency order, then check it.
 
-Order: staging (lazy views over the raw tables), the three cursor facts,
+Order: staging (published as views over the raw tables), the three cursor facts,
 the two lookback facts (over the order fact just written), dimensions and
 reports (rebuilt whole), then every declared check over the written tables.
 Each written table is read back for the next step, so no step recomputes the
@@ -19,6 +19,11 @@ from ledgerline.session import path_exists
 from ledgerline.sources import sinks
 
 
+#: Models that are published to SQL as views instead of being stored.
+STAGING_VIEWS = ("stg_customers", "stg_restaurants", "stg_menu_items", "stg_orders", "stg_order_items",
+                 "stg_deliveries")
+
+
 class WrittenModels:
     """Models read from written tables under ``root`` (staging stays lazy)."""
 
@@ -56,6 +61,8 @@ def refresh_models(spark: SparkSession, raw: dict[str, DataFrame], root: str, as
     rebuilt whole from the written facts.
     """
     staging = MartsModels(raw)
+    for name in STAGING_VIEWS:
+        sinks.view_publish(staging.model(name), name)
     out = WrittenModels(spark, root, staging)
     inc.fct_orders_incremental(spark, staging.stg_orders, staging.stg_order_items,
                                staging.stg_deliveries, out.path("fct_orders"), full_refresh)

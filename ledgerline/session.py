@@ -85,15 +85,6 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a table folder exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -102,9 +93,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-__all__ = ["build_session", "apply_runtime_settings", "shared_dir", "run_dir",
-           "path_exists", "local_path", "is_local"]
+__all__ = ["build_session", "apply_runtime_settings", "shared_dir", "run_dir", "path_exists"]

@@ -1,8 +1,10 @@
 """Marts analytics against DuckDB statements and stated error bounds."""
 
+import bisect
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.jobs import marts
 from ledgerline.operators.ranking import count_below
@@ -32,6 +34,19 @@ def test_count_below_against_brute_force(spark):
         assert got[i] == expected
 
 
+def test_count_below_without_shuffle_reuse(spark):
+    """Ranks and offsets agree although ranges are sampled and no shuffle is shared."""
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(60000).select(F.pmod(F.xxhash64("id"), F.lit(40000)).alias("v"))
+        rows = count_below(df, "v", "below", partitions=7).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    values = sorted(r.v for r in rows)
+    assert len(values) == 60000
+    assert all(r.below == bisect.bisect_left(values, r.v) for r in rows)
+
+
 @pytest.mark.parametrize("dataset", ["sf01", "odd"])
 def test_distinct_customers_within_bounds(spark, request, dataset):
     root = request.getfixturevalue(dataset)

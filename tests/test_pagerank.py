@@ -35,6 +35,12 @@ def test_small_graph(spark):
     assert got["a"].in_degree == 2 and got["a"].out_degree == 2 and got["e"].out_degree == 0
 
 
+def test_ranks_that_still_move_are_refused(spark):
+    df = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "c")], "src string, dst string")
+    with pytest.raises(RuntimeError, match="after 2 iterations"):
+        pagerank(spark, df, max_iterations=2)
+
+
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
 def test_mentions_match_dense(spark, request, dataset):
     root = request.getfixturevalue(dataset)

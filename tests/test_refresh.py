@@ -22,6 +22,8 @@ def test_refresh_runs_then_full_rebuild(spark, sf001):
     root = run_dir(spark, "test-refresh")
     first = marts_refresh(spark, early, root, "2026-09-30")
     assert first.count() == 113
+    # staging is open to SQL under its own names
+    assert spark.table("stg_orders").count() == MartsModels(early).stg_orders.count()
     marts_refresh(spark, raw, root, "2026-09-30")
     fresh = MartsModels(raw)
     out = refresh_models(spark, raw, root, "2026-09-30")

@@ -83,9 +83,13 @@ def test_keyed_json_scan_and_surrogate_key(spark):
     for i in (1, 2):
         with open(os.path.join(folder, f"call_{i}.json"), "w") as fh:
             fh.write('{\n  "call_id": %d,\n  "duration_sec": 5,\n  "short_description": "x"\n}' % i)
-    keys = spark.createDataFrame([(1,), (3,)], "call_id long")
-    got = {r.call_id: (r.file_name, r.body is not None) for r in telephony.keyed_json_scan(spark, keys, folder).collect()}
-    assert got == {1: ("call_1.json", True), 3: (None, False)}
+    open(os.path.join(folder, "call_4.json"), "w").close()
+    keys = spark.createDataFrame([(1,), (3,), (4,)], "call_id long")
+    found = telephony.keyed_json_scan(spark, keys, folder)
+    got = {r.call_id: (r.file_name, r.body is not None) for r in found.collect()}
+    assert got == {1: ("call_1.json", True), 3: (None, False), 4: ("call_4.json", True)}
+    reasons = {r.call_id: r.reject_reason for r in telephony.telephony_validate(found).collect()}
+    assert reasons == {1: None, 3: "missing_file", 4: "invalid_json"}
     from ledgerline.plans.marts.staging import add_surrogate_key
     df = add_surrogate_key(spark.createDataFrame([("Kim",), (None,)], "n string"), "n", "k")
     keys_out = [r.k for r in df.collect()]
