@@ -1,20 +1,18 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
-Encoding merges the best-scored pair of neighbouring symbols again and again,
-from an agenda of candidates. A keyed hash of the seed, the text's variant, the
-word and the candidate skips a part of the merges, so that a word has several
-segmentations over the corpus while a rerun repeats each of them. With a
-dropout of 0 the result is the model's own encoding.
-
-No piece of such a model holds a space after another character, so a word with
-the spaces before it is encoded on its own and remembered. Characters without a
-piece, and the character that stands for a space, are written as byte pieces,
-so decoding gives back every text exactly. NULL gives NULL, an empty text no ids.
+Encoding merges the best-scored pair of neighbouring symbols again and again.
+Each merge tried is skipped with the dropout's chance, drawn anew wherever a
+word stands, so that a frequent word has all its segmentations in the corpus. The
+draws of a text follow from the seed and the text, so a rerun repeats them. With
+a dropout of 0 the result is the model's plain encoding.
+
+Characters without a piece, and the character that stands for a space, are
+written as byte pieces, so decoding gives back every text exactly. NULL gives
+NULL, an empty text no ids.
 """
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
 
@@ -28,11 +26,8 @@ from ledgerline.llm.shipping import ship_library
 from ledgerline.llm.tables import documents
 
 MARK = "▁"  # stands for a space in pieces
-UNIT = re.compile(r" *[^ \n]+|\n| +")
-#: Texts are dealt to so many variants, each with segmentations of its own.
-VARIANTS = 2
-#: Words remembered in a worker.
-MOST_KNOWN = 700_000
+#: No piece holds a line feed, so that it can keep the place of a mark in the text.
+PLACE = "\n"
 
 
 class PieceCodec:
@@ -40,69 +35,30 @@ class PieceCodec:
 
     def __init__(self, model_path: str, dropout: float, seed: int):
         import sentencepiece
-        model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        kinds = range(model.get_piece_size())
-        self.ids = {model.id_to_piece(i): (i, -model.get_score(i)) for i in kinds
-                    if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
+        self.reseed = sentencepiece.set_random_generator_seed
+        self.model = model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        self.dropout, self.seed = dropout, seed
+        self.content = [b"" if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+                        else model.id_to_piece(i).replace(MARK, " ").encode() for i in range(model.get_piece_size())]
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.content = [b""] * len(kinds)
-        for piece, (i, _) in self.ids.items():
-            self.content[i] = piece.replace(MARK, " ").encode()
         for b, i in enumerate(self.byte_ids):
             self.content[i] = bytes([b])
-        self.limit = int(dropout * (1 << 32))
-        self.seed = seed
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
-
-    def encode_unit(self, unit: str, variant: int) -> list[int]:
-        """Ids of one word with its leading spaces."""
-        symbols: list[str | None] = ["\0" if c == MARK else MARK if c == " " else c for c in unit]
-        count = len(symbols)
-        after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-        key = xxhash.xxh64_intdigest(unit, self.seed * VARIANTS + variant) if self.limit else 0
-        find, push = self.ids.get, heapq.heappush
-        agenda = [(found[1], i, i + 1, pair) for i, pair in enumerate(map(str.__add__, symbols, symbols[1:]))
-                  if (found := find(pair))]
-        heapq.heapify(agenda)
-        while agenda:
-            rank, left, right, piece = heapq.heappop(agenda)
-            if after[left] != right or symbols[left] is None or symbols[left] + symbols[right] != piece:
-                continue
-            if self.limit:
-                drawn = (key ^ (int(rank) * 0x9E3779B1 + left)) * 0xD6E8FEB86659FD93 & 0xFFFFFFFFFFFFFFFF
-                if drawn >> 32 < self.limit:
-                    continue
-            symbols[left], symbols[right] = piece, None
-            follower = after[left] = after[right]
-            leader = before[left]
-            if follower < count:
-                before[follower] = left
-                if found := find(pair := piece + symbols[follower]):
-                    push(agenda, (found[1], left, follower, pair))
-            if leader >= 0 and (found := find(pair := symbols[leader] + piece)):
-                push(agenda, (found[1], leader, left, pair))
-        ids: list[int] = []
-        for original, symbol in zip(unit, symbols):
-            if symbol is None:
-                continue
-            if symbol in self.ids:
-                ids.append(self.ids[symbol][0])
-            else:
-                ids += [self.byte_ids[b] for b in original.encode()]
-        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; as in the model's own encoding, a space is put before it."""
         if not text:
             return np.zeros(0, np.int32)
-        variant = xxhash.xxh64_intdigest(text, self.seed) % VARIANTS
-        known = self.known[variant]
-        if len(known) > MOST_KNOWN // VARIANTS:
-            known.clear()
-        units = UNIT.findall(" " + text)
-        for unit in set(units).difference(known):
-            known[unit] = np.array(self.encode_unit(unit, variant), np.int32).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, units)), np.int32)
+        # the greatest 32-bit seed would ask for an arbitrary one
+        self.reseed(xxhash.xxh64_intdigest(text, self.seed) % 0xFFFFFFFF)
+        ids = self.model.sample_encode_as_numpy(text.replace(MARK, PLACE), nbest_size=-1, alpha=self.dropout)
+        if MARK in text:
+            marks = np.array([c == MARK for c in re.findall(f"[{PLACE}{MARK}]", text)])
+            at = np.flatnonzero(ids == self.byte_ids[ord(PLACE)])[marks]
+            first, *others = [self.byte_ids[b] for b in MARK.encode()]
+            ids = ids.copy()
+            ids[at] = first
+            ids = np.insert(ids, np.repeat(at + 1, len(others)), np.tile(others, len(at)))
+        return ids.astype(np.int32, copy=False)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.content.__getitem__, ids.tolist())).decode()[1:]

@@ -133,3 +133,28 @@ def test_pieces(docs, rows):
     texts = [r[1] for r in rows if r[1] and "▁" not in r[1]]
     assert all(codec.encode(t).tolist() == model.encode(t) for t in texts)
     assert any(varied.encode(t).tolist() != model.encode(t) for t in texts)
+
+
+@needs_tokenizers
+def test_pieces_vary_wherever_a_word_stands():
+    path = pieces.model_file(TOKENIZERS)
+    plain, varied = pieces.PieceCodec(path, 0.0, 1), pieces.PieceCodec(path, 0.1, 1)
+    text = "\n" + "restaurants\n" * 2000
+
+    def segmentations(codec):
+        ids = codec.encode(text)
+        assert codec.decode(ids) == text and ids.tolist() == codec.encode(text).tolist()
+        feeds = np.flatnonzero(ids == codec.byte_ids[10])
+        return Counter(tuple(ids[a + 1:b].tolist()) for a, b in zip(feeds, feeds[1:]))
+
+    (usual,), found = segmentations(plain), segmentations(varied)
+    assert len(found) > 10 and found.most_common(1)[0][0] == usual
+    assert 0.9 ** 10 < found[usual] / 2000 < 0.9
+
+
+@needs_tokenizers
+def test_pieces_keep_the_mark_that_stands_for_a_space():
+    path = pieces.model_file(TOKENIZERS)
+    for text in ["▁", " ▁ ", "a▁b ▁▁ c\n▁\n▁", "x\0▁y"]:
+        for codec in (pieces.PieceCodec(path, 0.0, 1), pieces.PieceCodec(path, 0.5, 1)):
+            assert codec.decode(codec.encode(text)) == text
