@@ -142,11 +142,15 @@ def fit_field(texts: list[str], good: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, text: str = "text") -> list:
-    """At most ``most`` rows of text and label (0 or 1), a repeatable choice by hashed id."""
+    """At most ``most`` rows of id, label (0 or 1) and text, a repeatable choice by hashed id.
+
+    Of several documents with one id, the text that sorts first is taken.
+    """
     known = labels.where(F.col(label).isNotNull()).select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
     chosen = known.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(most)
     found = docs.where(F.col(text).isNotNull()).join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-    return found.select(F.col(text).alias("text"), "label").collect()
+    one_each = found.groupBy("id", "label").agg(F.min(text).alias("text"))
+    return sorted(one_each.collect(), key=lambda r: r["id"])
 
 
 def judged(text: Column, field) -> Column:

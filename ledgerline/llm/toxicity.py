@@ -139,15 +139,15 @@ def learn_insults(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
     The beginning that explains most toxic documents is taken first; others must
     then explain words that no chosen one does.
     """
-    words = [set(WORD.findall(t.lower())) for t in texts]
+    # made anew for each text, since those of all texts would fill the driver's memory
+    beginnings = lambda text: {w[:k] for w in set(WORD.findall(text.lower())) for k in range(3, min(len(w), 12) + 1)}
     all_toxic, all_clean = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
-    by_doc = [{w[:k] for w in ws for k in range(3, min(len(w), 12) + 1)} for ws, y in zip(words, toxic) if y]
-    seen = Counter(x for starts in by_doc for x in starts)
+    seen = Counter(x for t, y in zip(texts, toxic) if y for x in beginnings(t))
     seen = {x: n for x, n in seen.items() if n >= max(LEAST_DOCS, all_toxic // 200)}
     clean: Counter = Counter()
-    for ws, y in zip(words, toxic):
+    for t, y in zip(texts, toxic):
         if not y:
-            clean.update({w[:k] for w in ws for k in range(3, min(len(w), 12) + 1)} & seen.keys())
+            clean.update(beginnings(t) & seen.keys())
 
     def odds(x: str) -> float:
         return math.log((seen[x] + 0.5) / all_toxic) - math.log((clean[x] + 0.5) / all_clean)

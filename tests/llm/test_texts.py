@@ -100,6 +100,14 @@ def test_toxicity(spark):
     assert all((r["score"] >= 0.5) == r["toxic"] for r in scored)
 
 
+def test_labelled_sample_takes_one_document_of_each_id(spark):
+    docs = spark.createDataFrame([(1, f"text {k}") for k in range(50)] + [(2, "b"), (3, None), (4, "d")],
+                                 "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, None)], "doc_id long, toxic int")
+    sample = quality.labelled_sample(docs, labels, "toxic", 3)
+    assert [(r["text"], r["label"]) for r in sample] == [("text 0", 1), ("b", 0)]
+
+
 def test_clause_grammar():
     def read(*symbols):
         state, written = 0, []
