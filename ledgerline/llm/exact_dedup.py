@@ -99,7 +99,12 @@ def unique_documents(docs: DataFrame, index: DigestIndex, ident: str = "doc_id",
     return chosen_rows(held, dedup_batch(batch, index, "id", "text", row="row").where("kept"))
 
 
-def dedup_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Which row of each group of equal texts stays, for every document."""
-    return dedup_batch(documents(spark, root), new_index(spark)).select(
+def dedup_documents(spark: SparkSession, root: str, base: str | None = None, buckets: int = 256) -> DataFrame:
+    """Which row of each group of equal texts stays, for every document.
+
+    A run with the ``base`` folder of earlier ones also drops the texts that they
+    brought; it must name the same number of ``buckets``.
+    """
+    index = DigestIndex(spark, f"{base}/digests", buckets) if base else new_index(spark)
+    return dedup_batch(documents(spark, root), index).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

@@ -27,6 +27,16 @@ def test_exact_dedup(spark, docs, rows):
     assert index.read().count() == len(groups) + 1
 
 
+def test_exact_dedup_against_earlier_loads(spark, tmp_path):
+    loads = [[(1, "a b"), (2, "ab"), (3, "c")], [(4, "a  b"), (5, "d"), (6, "d")]]
+    kept = []
+    for k, rows in enumerate(loads):
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/{k}/documents.parquet")
+        got = exact_dedup.dedup_documents(spark, f"{tmp_path}/{k}", base=f"{tmp_path}/index", buckets=4).collect()
+        kept.append({r["doc_id"]: (r["keep_id"], r["kept"]) for r in got})
+    assert kept == [{1: (1, True), 2: (1, False), 3: (3, True)}, {4: (1, False), 5: (5, True), 6: (5, False)}]
+
+
 def test_exact_dedup_empty(spark, no_docs):
     assert exact_dedup.unique_documents(no_docs, exact_dedup.new_index(spark)).isEmpty()
 
