@@ -93,4 +93,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "apply_runtime_settings", "shared_dir", "run_dir", "path_exists"]
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made in this run, such as one of ``run_dir``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+__all__ = ["build_session", "apply_runtime_settings", "shared_dir", "run_dir", "path_exists", "remove_own"]

@@ -3,8 +3,11 @@
 * ``json_scan`` infers nested types from every record (``samplingRatio=1``)
   so rare fields survive, unless an explicit schema is given (which skips the
   inference pass - the right choice at scale).
-* ``csv_scan`` reads headed CSV with CRLF endings, quoted commas and
-  ``True``/``False`` booleans; pass a schema to avoid inference.
+* ``csv_scan`` reads headed CSV with any line endings, quoted commas and line breaks,
+  and ``True``/``False`` booleans; pass a schema to avoid inference. With a schema, a file
+  whose header names other columns is refused. A quoted line break means that a file can't
+  be split, so one task reads each file: export large tables as many files. Line breaks inside
+  quotes are kept as they are, except that files with CRLF endings give them as line feeds.
 * ``jdbc_scan`` reads chosen columns of a table; with ``partition_column``
   and bounds it splits the read into parallel range queries.
 * ``jdbc_incremental_scan`` adds a strictly-greater cursor predicate, which
@@ -27,9 +30,11 @@ def json_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = (spark.read.option("header", True).option("escape", '"')
-              .option("mode", "FAILFAST").option("ignoreTrailingWhiteSpace", False))
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+              .option("mode", "FAILFAST").option("maxCharsPerColumn", -1)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    reader = (reader.schema(schema).option("enforceSchema", False) if schema is not None
+              else reader.option("inferSchema", True))
     return reader.csv(path)
 
 

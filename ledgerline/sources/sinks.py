@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerline.session import path_exists, shared_dir
+from ledgerline.session import path_exists, remove_own, shared_dir
 
 PART = "_part"
 
@@ -156,7 +156,7 @@ def create_keyed(df: DataFrame, path: str, layout: Layout, summary: list[Column]
     spec = json.dumps({"kind": layout.kind, "columns": list(layout.columns), "buckets": layout.buckets})
     spark.createDataFrame([(spec,)], "layout string").coalesce(1).write.mode("overwrite") \
         .parquet(f"{path.rstrip('/')}/{LAYOUT_DIR}")
-    _remove_own(spark, stage_path)
+    remove_own(spark, stage_path)
     return result
 
 
@@ -174,13 +174,6 @@ def _stage(spark: SparkSession, df: DataFrame) -> tuple[DataFrame, str]:
     return spark.read.schema(df.schema).parquet(path), path
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
                  layout: Layout, match: Column | None = None, null_safe: bool = False,
                  summary: list[Column] | None = None):
@@ -224,9 +217,9 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
         staged, new_path = _stage(spark, survivors.unionByName(replaced))
         (staged.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(path))
-    _remove_own(spark, batch_path)
+    remove_own(spark, batch_path)
     if new_path:
-        _remove_own(spark, new_path)
+        remove_own(spark, new_path)
     return result
 
 
