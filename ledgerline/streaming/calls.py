@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.sessions import sessionize
+from ledgerline.plans.calls import run_log
 from ledgerline.plans.calls.load import calls_incremental_load
 from ledgerline.sources import sinks
 from ledgerline.sources.tables import RAW_SCHEMAS
@@ -27,11 +28,34 @@ def calls_stream_load(spark: SparkSession, source: str, employees: DataFrame, fi
     stream = file_stream(spark, source, RAW_SCHEMAS["support_calls"], max_files_per_trigger)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        calls_incremental_load(spark, batch, employees, files, target_path, state_path, audit_path)
+        calls_incremental_load(spark, batch, employees, files, target_path, state_path, audit_path,
+                               f"batch-{epoch_id}")
 
     return run_foreach_batch(stream, apply, checkpoint, trigger, wait=wait)
 
 
+def calls_logged_load(spark: SparkSession, source: str, employees: DataFrame, files: DataFrame, base: str,
+                      trigger: str = "availableNow", wait: bool = True):
+    """One scheduled run over the calls that arrived since the last one, written to the run log.
+
+    Everything that must outlast a run is under ``base``: the target, the log with its cursor,
+    the audit tables and the stream's checkpoint. With ``trigger="availableNow"`` the run ends once it has
+    caught up and is logged even if nothing arrived; with an interval such as ``"1 hour"`` the
+    stream keeps running and logs each batch.
+    """
+    log = run_log.RunLog(spark, base)
+    before = log.last()["run"]
+    stream = file_stream(spark, source, RAW_SCHEMAS["support_calls"])
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        log.load(batch, employees, files, epoch_id)
+
+    query = run_foreach_batch(stream, apply, f"{base}/checkpoint", trigger, wait=wait)
+    if wait and trigger == "availableNow" and log.last()["run"] == before:
+        log.add_idle_run()
+    return query
+
+
 def repeat_caller_sessions(calls: DataFrame) -> DataFrame:
     """Contact sessions per phone number (exact text), split by gaps over 30 minutes."""
     return sessionize(calls, "phone", "call_time", SESSION_GAP_SECONDS,
