@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.marts import analytics
 from ledgerline.plans.marts import checks as rules
-from ledgerline.plans.marts import insights
+from ledgerline.plans.marts import couriers, forecast, insights
 from ledgerline.plans.marts import refresh as marts_refresh_plan
 from ledgerline.plans.marts.models import MartsModels
 from ledgerline.session import apply_runtime_settings, run_dir
@@ -202,6 +204,15 @@ def order_amount_quantiles_approx(spark, root) -> DataFrame:
     return analytics.order_amount_quantiles(models(spark, root).raw["raw_orders"])
 
 
+def courier_daily_load(spark, root) -> DataFrame:
+    return couriers.courier_daily_load(models(spark, root).stg_deliveries)
+
+
+def restaurant_demand_forecast(spark, root, start: str = "2026-09-17") -> DataFrame:
+    """Two weeks of daily orders from ``start`` on, forecast from the orders before it."""
+    return forecast.restaurant_demand_forecast(models(spark, root).raw["raw_orders"], dt.date.fromisoformat(start))
+
+
 def restaurant_revenue_stream(spark, root, trigger: str = "availableNow", base: str | None = None) -> DataFrame:
     """Stream raw orders into per-restaurant daily revenue; return the table.
 

@@ -22,6 +22,10 @@ def tweets_flatten(spark, root) -> DataFrame:
     return tweets.tweets_flatten(raw_tweets(spark, root))
 
 
+def tweets_merged(spark, root) -> DataFrame:
+    return tweets.tweets_merged(raw_tweets(spark, root))
+
+
 def hashtags_explode(spark, root) -> DataFrame:
     return tweets.hashtags_explode(raw_tweets(spark, root))
 

@@ -96,3 +96,25 @@ numbered AS (
 SELECT phone, min(call_time) AS session_start, max(call_time) AS session_end, count(*) AS calls,
        count(*) FILTER (WHERE status = 'missed') AS missed
 FROM numbered GROUP BY phone, sid"""
+
+MISSED_CALL_RECOVERY = """
+WITH numbers AS (SELECT *, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM support_calls),
+c AS (SELECT *, nullif(CASE WHEN length(digits) = 11 AND digits LIKE '1%' THEN digits[2:] ELSE digits END, '') AS number
+      FROM numbers)
+SELECT m.call_id, any_value(m.call_time) AS call_time, min({'t': a.call_time, 'i': a.call_id}).i AS recovered_by,
+       arg_min(a.direction, {'t': a.call_time, 'i': a.call_id}) AS recovered_direction,
+       date_diff('microsecond', any_value(m.call_time), min(a.call_time)) / 60e6 AS wait_min
+FROM c m LEFT JOIN c a ON a.number = m.number AND a.status = 'completed' AND a.call_time > m.call_time
+WHERE m.direction = 'inbound' AND m.status IN ('missed', 'voicemail')
+GROUP BY m.call_id"""
+
+TELEPHONY_FILES_UNUSED = f"""
+WITH v AS (SELECT 'call_' || call_id || '.json' AS file_name, * FROM ({_VALIDATED}) WHERE reject_reason IS DISTINCT FROM 'missing_file'),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY file_call_id ORDER BY call_time DESC, call_id DESC) AS place FROM v)
+SELECT f.file_name, r.file_call_id AS claimed_call_id, r.duration_sec,
+       CASE WHEN r.file_name IS NULL THEN 'unrequested' WHEN reject_reason IS NOT NULL THEN reject_reason
+            WHEN c.call_id IS NULL THEN 'unknown_call'
+            WHEN c.employee_id NOT IN (SELECT employee_id FROM employees) THEN 'orphan' ELSE 'outranked' END AS reason
+FROM call_files f LEFT JOIN ranked r USING (file_name) LEFT JOIN support_calls c ON c.call_id = r.file_call_id
+WHERE r.file_name IS NULL OR reject_reason IS NOT NULL OR c.call_id IS NULL OR place > 1
+      OR c.employee_id NOT IN (SELECT employee_id FROM employees)"""

@@ -360,3 +360,19 @@ SELECT restaurant_id, order_timestamp::DATE AS order_date, count(*) AS orders,
                 FILTER (WHERE {clean('status')} = 'delivered'), 0)::DECIMAL(20,2) AS delivered_revenue_usd
 FROM (SELECT DISTINCT * FROM raw_orders WHERE order_timestamp IS NOT NULL)
 GROUP BY 1, 2"""
+
+_RIDES = """(SELECT *, picked_up_at::DATE AS pickup_date FROM stg_deliveries
+             WHERE courier_name IS NOT NULL AND delivered_at > picked_up_at)"""
+
+COURIER_DAILY_LOAD = with_models(f"""
+SELECT courier_name, pickup_date, count(*) AS deliveries, max(carried) AS peak_deliveries,
+       arg_min(picked_up_at, {{'c': -carried, 't': picked_up_at}}) AS peak_at,
+       sum(greatest(0, date_diff('microsecond', greatest(picked_up_at, coalesce(busy_until, picked_up_at)),
+                                 delivered_at))) / 60e6 AS busy_min
+FROM (SELECT r.*, max(delivered_at) OVER (PARTITION BY courier_name, pickup_date ORDER BY picked_up_at, delivered_at, delivery_id
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until
+      FROM (SELECT a.delivery_id, a.courier_name, a.pickup_date, a.picked_up_at, a.delivered_at, count(*) AS carried
+            FROM {_RIDES} a JOIN {_RIDES} b ON b.courier_name = a.courier_name AND b.pickup_date = a.pickup_date
+                 AND b.picked_up_at <= a.picked_up_at AND b.delivered_at > a.picked_up_at
+            GROUP BY ALL) r)
+GROUP BY courier_name, pickup_date""")

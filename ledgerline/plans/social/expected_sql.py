@@ -4,8 +4,6 @@ They run over ``raw_tweets`` registered as a view; DuckDB's upper-case is the
 simple mapping with ß to ẞ, like ``simple_upper``.
 """
 
-from ledgerline.functions.duckdb_sql import exact_round
-
 _MS = "TRY_CAST(timestamp_ms AS BIGINT)"
 
 TWEETS = f"""
@@ -44,12 +42,18 @@ SELECT tweet_hour_utc, tweet_hour_utc + INTERVAL 3 HOUR AS tweet_hour_kyiv, twee
        sum(tweets_in_hour) OVER (ORDER BY tweet_hour_utc)::BIGINT AS running_total
 FROM h ORDER BY tweet_hour_utc"""
 
-LANG_DISTRIBUTION = f"""
+LANG_DISTRIBUTION = """
 WITH c AS (SELECT lang, count(*) AS tweet_count FROM raw_tweets GROUP BY lang)
 SELECT lang, tweet_count,
-       {exact_round('100.0 * tweet_count / sum(tweet_count) OVER ()', 2)}::DOUBLE AS pct
+       ((20000 * tweet_count + sum(tweet_count) OVER ()) // (2 * sum(tweet_count) OVER ())) / 100.0 AS pct
 FROM c ORDER BY tweet_count DESC"""
 
+TWEETS_MERGED = f"""
+SELECT id_str AS tweet_id, max(epoch_ms({_MS})) AS posted_at, max(lang) AS lang, max("user".id_str) AS user_id,
+       max(text) AS text, max(retweet_count) AS retweet_count, max(favorite_count) AS favorite_count,
+       max(reply_count) AS reply_count, count(*) AS captures
+FROM raw_tweets WHERE id_str IS NOT NULL GROUP BY id_str"""
+
 TWEET_NULL_PROFILE = f"""
 WITH t AS ({TWEETS})
 SELECT count(*) AS total_rows,

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numeric import round_half_away
 from ledgerline.functions.text import simple_upper
 from ledgerline.operators import quality
 
@@ -87,11 +86,28 @@ def hourly_running_total(raw: DataFrame, offset_hours: int = 3) -> DataFrame:
 
 
 def lang_distribution(raw: DataFrame) -> DataFrame:
-    """Records per language code (NULL its own group) and their share of all records."""
+    """Records per language code (NULL its own group) and their share of all records.
+
+    The share is rounded from the exact quotient, in whole hundredths: 201 of 20,000 is 1.01 %.
+    """
     counts = raw.groupBy("lang").agg(F.count(F.lit(1)).alias("tweet_count"))
-    total = raw.agg(F.count(F.lit(1))).scalar()
-    pct = round_half_away(F.lit(100.0) * F.col("tweet_count") / total, 2).cast("double")
-    return counts.select("lang", "tweet_count", pct.alias("pct")).orderBy(F.col("tweet_count").desc())
+    total = raw.agg(F.count(F.lit(1)).alias("n")).select(F.greatest("n", F.lit(1))).scalar()
+    hundredths = F.call_function("div", F.col("tweet_count") * 20_000 + total, total * 2)
+    return (counts.select("lang", "tweet_count", (hundredths.cast("double") / 100).alias("pct"))
+            .orderBy(F.col("tweet_count").desc()))
+
+
+def tweets_merged(raw: DataFrame) -> DataFrame:
+    """One row per tweet id: how often it was captured and the greatest value of every field.
+
+    Counts grow between captures, so the greatest is the latest; the order of the captures doesn't
+    matter, and a tweet captured very often is merged before the shuffle.
+    """
+    fields = {"posted_at": instant_utc(epoch_ms(F.col("timestamp_ms"))), "lang": F.col("lang"),
+              "user_id": F.col("user.id_str"), "text": F.col("text"), "retweet_count": F.col("retweet_count"),
+              "favorite_count": F.col("favorite_count"), "reply_count": F.col("reply_count")}
+    return (raw.where("id_str IS NOT NULL").groupBy(F.col("id_str").alias("tweet_id"))
+            .agg(*[F.max(value).alias(name) for name, value in fields.items()], F.count(F.lit(1)).alias("captures")))
 
 
 def tweet_null_profile(tweets: DataFrame) -> DataFrame:
