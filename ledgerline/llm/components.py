@@ -11,8 +11,9 @@ from ledgerline.llm.tables import staged
 def component_roots(links: DataFrame) -> DataFrame:
     """For links (a, b): every linked node and the smallest node it can reach, as node and root.
 
-    In each step a node takes the smallest root among its neighbours' and then the
-    root of that root, so a chain of n links takes about log n steps.
+    In each step a node finds the smallest root among its neighbours' and hands it to its own
+    old root as well, so that whole groups move at once; then each takes the root of that
+    root. A chain of n links takes about log n steps, whatever the order of its ids.
     """
     both = staged(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
                   .distinct(), "links")
@@ -21,8 +22,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     while not roots.where("moved").isEmpty():
         near = (both.join(roots.select(F.col("node").alias("b"), "root"), "b")
                 .groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near")))
-        closer = roots.join(near, "node").select("node", F.col("root").alias("old"), F.least("root", "near").alias("via"))
-        jumps = roots.select(F.col("node").alias("via"), F.col("root").alias("root"))
-        roots = staged(closer.join(jumps, "via").select(
-            "node", "root", (F.col("root") != F.col("old")).alias("moved")), "roots")
+        found = staged(roots.join(near, "node").select("node", "root", F.least("root", "near").alias("via")), "nearer-roots")
+        handed = found.select("node", "via").unionByName(found.select(F.col("root").alias("node"), "via"))
+        via = staged(handed.groupBy("node").agg(F.min("via").alias("via")), "handed-roots")
+        jumps = via.select(F.col("node").alias("via"), F.col("via").alias("next"))
+        roots = staged(via.join(jumps, "via").join(roots.select("node", F.col("root").alias("old")), "node").select(
+            "node", F.col("next").alias("root"), (F.col("next") != F.col("old")).alias("moved")), "roots")
     return roots.select("node", "root")
