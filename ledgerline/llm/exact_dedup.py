@@ -9,10 +9,16 @@ Of equal texts in one batch, the row with the most code points stays, then the
 one with the smallest id (NULL last). A text that an earlier batch brought keeps
 that batch's row. NULL texts count as empty, and empty texts equal each other.
 Of exactly repeated rows one stays.
+
+A load that stopped can be run again under its ``batch`` name: digests that it had
+already brought to the index are its own, so it gives the same verdicts as a load without a stop.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +39,10 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int):
         self.spark, self.buckets = spark, buckets
-        self.table = "digest_index_" + "".join(c if c.isalnum() else "_" for c in path)[-90:].lower()
+        self.table = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:40]}"
         spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.table}
-            (digest BINARY, keep_id BIGINT, keep_row BIGINT, keep_batch STRING)
+            (digest BINARY, keep_id BIGINT, keep_batch STRING)
             USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS
             LOCATION '{path}'""")
 
@@ -47,7 +53,7 @@ class DigestIndex:
         """Add the rows whose digest is new, one file for each bucket."""
         self.spark.catalog.refreshTable(self.table)
         new = winners.join(self.read().select("digest"), "digest", "left_anti")
-        (new.select("digest", "keep_id", "keep_row", "keep_batch").repartition(self.buckets, "digest")
+        (new.select("digest", "keep_id", "keep_batch").repartition(self.buckets, "digest")
          .sortWithinPartitions("digest").write.insertInto(self.table))
         self.spark.catalog.refreshTable(self.table)
 
@@ -59,9 +65,11 @@ def text_digest(text: str):
 
 
 def dedup_batch(docs: DataFrame, index: DigestIndex, ident: str = "doc_id", text: str = "text",
-                row: str | None = None) -> DataFrame:
+                row: str | None = None, batch: str | None = None) -> DataFrame:
     """Judge every row of a batch and append its new texts to the index.
 
+    ``batch`` names the load, for a rerun after a stop; by default every call is a new one.
+
     Returns ident, keep_id, group_size (rows of this batch with the text), kept and
     digest; with ``row``, also that column, a number unique to each row.
     """
@@ -70,20 +78,20 @@ def dedup_batch(docs: DataFrame, index: DigestIndex, ident: str = "doc_id", text
         F.col(ident).alias("id"), F.length(F.coalesce(F.col(text), F.lit(""))).alias("chars"),
         text_digest(text).alias("digest"), row_number.alias("row"))
         .withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(SALTS)).cast("int")), "digests")
-    batch = run_dir(docs.sparkSession, "batch").rsplit("-", 1)[-1]
+    batch = batch or uuid.uuid4().hex
     best = F.struct(-F.col("chars"), F.col("id").isNull(), "id", "row")
     parts = rows.groupBy("digest", "salt").agg(F.count(F.lit(1)).alias("copies"), F.min(best).alias("best"))
     groups = staged(parts.groupBy("digest").agg(F.sum("copies").alias("group_size"), F.min("best").alias("best"))
                     .select("digest", "group_size", F.col("best.id").alias("keep_id"),
-                            F.col("best.row").alias("keep_row"), F.lit(batch).alias("keep_batch")), "digest-groups")
+                            F.col("best.row").alias("best_row"), F.lit(batch).alias("keep_batch")), "digest-groups")
     index.append(groups)
-    verdicts = groups.select("digest", "group_size").join(index.read(), "digest")
+    verdicts = groups.select("digest", "group_size", "best_row").join(index.read(), "digest")
     # a text with very many copies reaches its rows through one row for each part
     by_part = parts.select("digest", "salt").join(verdicts, "digest")
     judged = rows.join(by_part, ["digest", "salt"])
     return judged.select(
         F.col("id").alias(ident), "keep_id", "group_size",
-        ((F.col("row") == F.col("keep_row")) & (F.col("keep_batch") == batch)).alias("kept"), "digest",
+        ((F.col("row") == F.col("best_row")) & (F.col("keep_batch") == batch)).alias("kept"), "digest",
         *([F.col("row").alias(row)] if row else []))
 
 
@@ -99,12 +107,14 @@ def unique_documents(docs: DataFrame, index: DigestIndex, ident: str = "doc_id",
     return chosen_rows(held, dedup_batch(batch, index, "id", "text", row="row").where("kept"))
 
 
-def dedup_documents(spark: SparkSession, root: str, base: str | None = None, buckets: int = 256) -> DataFrame:
+def dedup_documents(spark: SparkSession, root: str, base: str | None = None, buckets: int = 256,
+                    batch: str | None = None) -> DataFrame:
     """Which row of each group of equal texts stays, for every document.
 
     A run with the ``base`` folder of earlier ones also drops the texts that they
-    brought; it must name the same number of ``buckets``.
+    brought; it must name the same number of ``buckets``. Give each load a ``batch`` name, such as its
+    date, so that it can be repeated.
     """
     index = DigestIndex(spark, f"{base}/digests", buckets) if base else new_index(spark)
-    return dedup_batch(documents(spark, root), index).select(
+    return dedup_batch(documents(spark, root), index, batch=batch).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

@@ -1,12 +1,15 @@
 """Deduplication operators against brute-force versions on small invented rows."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import exact_dedup, line_dedup, near_duplicates, repeated_text
+from ledgerline.llm import components, exact_dedup, line_dedup, near_duplicates, repeated_text
+from ledgerline.llm.tables import staged
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LAST = 1 << 63
@@ -37,6 +40,38 @@ def test_exact_dedup_against_earlier_loads(spark, tmp_path):
     assert kept == [{1: (1, True), 2: (1, False), 3: (3, True)}, {4: (1, False), 5: (5, True), 6: (5, False)}]
 
 
+def test_stopped_load_gives_the_first_verdicts(spark, docs, tmp_path, monkeypatch):
+    index = exact_dedup.DigestIndex(spark, f"{tmp_path}/index", 4)
+    append = exact_dedup.DigestIndex.append
+
+    def stopping(self, winners):
+        append(self, winners)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(exact_dedup.DigestIndex, "append", stopping)
+        exact_dedup.dedup_batch(docs, index, batch="monday")
+    verdicts = lambda rows: Counter((r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in rows.collect())
+    again = verdicts(exact_dedup.dedup_batch(docs.repartition(2), index, batch="monday"))
+    assert again == verdicts(exact_dedup.dedup_batch(docs, exact_dedup.new_index(spark)))
+    assert not any(kept for *_, kept in verdicts(exact_dedup.dedup_batch(docs, index, batch="tuesday")))
+
+
+def test_index_tables_of_long_paths_differ(spark, tmp_path):
+    paths = [f"{tmp_path}/{first}/{'long-name-' * 12}" for first in "ab"]
+    assert len({exact_dedup.DigestIndex(spark, p, 2).table for p in paths}) == 2
+
+
+def test_long_chain_of_links(spark, monkeypatch):
+    """A version history of 1,000 texts whose ids are in no order."""
+    ids = random.Random(3).sample(range(10**6), 1000)
+    steps = []
+    monkeypatch.setattr(components, "staged", lambda df, label: steps.append(label) or staged(df, label))
+    roots = components.component_roots(spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")).collect()
+    assert {tuple(r) for r in roots} == {(i, min(ids)) for i in ids}
+    assert steps.count("roots") <= 12
+
+
 def test_exact_dedup_empty(spark, no_docs):
     assert exact_dedup.unique_documents(no_docs, exact_dedup.new_index(spark)).isEmpty()
 
