@@ -38,6 +38,8 @@ from ledgerline.llm.tables import chosen_rows, documents, numbered, staged
 from ledgerline.llm.words import Texts, mixed, word_hashes
 
 WORDS = 5
+#: Bytes of text whose words are hashed at once.
+HASHED_BYTES = 1 << 19
 SIMILARITY = 80
 #: Each round of a region has so many times the pivots of the one before.
 MORE_PIVOTS = 64
@@ -49,6 +51,15 @@ SALTS = 64
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Text number and digest of each text's distinct shingles, in order of both."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for block in texts.blocks(HASHED_BYTES):  # hashing takes some hundred bytes for each of the text
+        owner, digest = _block_shingles(block)
+        found.append((owner + block.first, digest))
+    owner, digest = (np.concatenate(x) for x in zip(*found))
+    return owner, digest
+
+
+def _block_shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     _, owner, words = word_hashes(texts, lower=True)
     counts = np.bincount(owner, minlength=len(texts.starts) - 1)
     starts = np.cumsum(counts) - counts

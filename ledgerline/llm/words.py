@@ -43,6 +43,14 @@ class Texts:
         """The text in which each byte position lies."""
         return np.searchsorted(self.starts, positions, "right") - 1
 
+    def blocks(self, size: int) -> Iterator[Texts]:
+        """The same texts in blocks of at most ``size`` bytes; a longer text is a block of its own."""
+        at, count = 0, len(self.starts) - 1
+        while at < count:
+            end = max(at + 1, int(np.searchsorted(self.starts, self.starts[at] + size, "right")) - 1)
+            yield Texts(self.first + at, self.starts[at:end + 1] - self.starts[at], self.data[self.starts[at]:self.starts[end]])
+            at = end
+
     def per_text(self, flags: np.ndarray) -> np.ndarray:
         """Sum of a number for each byte, per text."""
         sums = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
@@ -57,11 +65,7 @@ def text_blocks(texts: pa.Array) -> Iterator[Texts]:
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)
-    at = 0
-    while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
-        yield Texts(at, offsets[at:end + 1] - offsets[at], data[offsets[at]:offsets[end]])
-        at = end
+    yield from Texts(0, offsets - offsets[0], data[offsets[0]:offsets[-1]]).blocks(BLOCK_BYTES)
 
 
 def string_hashes(data: np.ndarray, begins: np.ndarray, skip: np.ndarray | None = None) -> np.ndarray:
