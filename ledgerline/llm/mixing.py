@@ -25,7 +25,7 @@ from ledgerline.llm.tables import WORD, documents, numbered, staged, with_runnin
 BLOCK_WORDS = 512
 #: A source is repeated so many times at most.
 MOST_PASSES = 3
-#: Slots that one row stands for before they are spelled out.
+#: Slots that one task spells out at a time.
 RUN = 1 << 16
 #: Rounds of the block permutation.
 ROUNDS = 24
@@ -73,31 +73,39 @@ def permuted(position: Column, count: Column, *key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), position.cast("long"), one_round)
 
 
-def mix_slots(targets: DataFrame, shards: int, seed: int) -> DataFrame:
-    """The mix's slots: number (of the source), slot, shard, pass, block, words taken of it."""
+def slot_runs(targets: DataFrame) -> DataFrame:
+    """Each source's slots in runs of ``RUN``: a few rows, which many tasks then spell out."""
     wanted = F.round("target").cast("long")
-    runs = (targets.where("source_size > 0")
+    return (targets.where("source_size > 0")
             .withColumn("whole", F.floor(wanted / F.col("block_words")).cast("long"))
             .withColumn("rest", wanted - F.col("whole") * F.col("block_words"))
             .withColumn("slots", F.col("whole") + (F.col("rest") > 0).cast("long")).where("slots > 0")
             .withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / RUN))))
             .repartition("number", "run"))
+
+
+def mix_slots(targets: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The mix's slots: number (of the source), slot, shard, pass, block, words taken of it.
+
+    They are written, so that Spark joins them by their real size and not by that of their runs.
+    """
     last = F.least(F.col("slots"), (F.col("run") + 1) * RUN) - 1
-    slots = runs.withColumn("slot", F.explode(F.sequence(F.col("run") * RUN, last)))
+    slots = slot_runs(targets).withColumn("slot", F.explode(F.sequence(F.col("run") * RUN, last)))
     again = F.floor(F.col("slot") / F.col("blocks")).cast("long")
-    return slots.select(
+    return staged(slots.select(
         "number", "slot", F.pmod(F.xxhash64(F.lit(seed), "number", "slot"), F.lit(shards)).alias("shard"),
         again.alias("pass"),
         permuted(F.col("slot") - again * F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("number"), again)
         .alias("block"),
-        F.when(F.col("slot") < F.col("whole"), F.col("block_words")).otherwise(F.col("rest")).alias("words"))
+        F.when(F.col("slot") < F.col("whole"), F.col("block_words")).otherwise(F.col("rest")).alias("words")), "mix-slots")
 
 
 def taken_stretches(rows: DataFrame, targets: DataFrame, slots: DataFrame) -> DataFrame:
     """For each document (row) and slot that takes words of it: shard, slot, pass, first (from 0) and words."""
     numbered = rows.where("size > 0").join(
         targets.select(F.col("source").alias("of"), "number", "block_words"), F.col("source").eqNullSafe(F.col("of")))
-    placed = with_running_total(numbered.drop("source", "of"), "number", F.col("size"), ["row"], "start")
+    placed = with_running_total(numbered.drop("source", "of"), "number", F.col("size"), ["key", "row"], "start",
+                                cell=["key"])
     end = F.col("start") + F.col("size")
     parts = placed.withColumn("block", F.explode(F.sequence(
         F.floor(F.col("start") / F.col("block_words")), F.floor((end - 1) / F.col("block_words")))))
@@ -114,12 +122,16 @@ def word_count(text: str) -> Column:
 
 
 def mix(rows: DataFrame, shards: int = 64, seed: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Targets and taken stretches for a written table of row, source and size."""
+    """Targets and taken stretches for a written table of row, source, size and key.
+
+    ``key`` is a hash of the document, which decides its place in the source; ``row`` only
+    tells equal keys apart, so the mix is the same however the table's files are divided.
+    """
     targets = staged(source_targets(rows), "mix-targets")
-    return targets, taken_stretches(rows.select("row", "source", "size"), targets, mix_slots(targets, shards, seed))
+    return targets, taken_stretches(rows.select("row", "source", "size", "key"), targets, mix_slots(targets, shards, seed))
 
 
-def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source") -> DataFrame:
+def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source", ident: str = "doc_id") -> DataFrame:
     """The mix as documents with the columns of ``docs``.
 
     Each pass over a source gives a document again, with the words that the pass
@@ -127,7 +139,8 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source")
     """
     held = numbered(docs, "mix-documents")
     sizes = staged(held.select("row", F.col(f"doc.`{source}`").alias("source"),
-                               word_count(f"doc.`{text}`").alias("size")), "mix-sizes")
+                               word_count(f"doc.`{text}`").alias("size"),
+                               F.xxhash64(f"doc.`{ident}`", f"doc.`{text}`").alias("key")), "mix-sizes")
     stretches = mix(sizes)[1].groupBy("row", "pass").agg(
         F.sort_array(F.collect_list(F.struct("first", "words"))).alias("parts"), F.sum("words").alias("taken"))
     body = F.col(f"doc.`{text}`")
@@ -144,7 +157,8 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source")
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix takes of every document."""
     rows = staged(documents(spark, root).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count("text").alias("size")), "mix-rows")
+        F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count("text").alias("size"),
+        F.xxhash64("doc_id", "text").alias("key")), "mix-rows")
     targets, stretches = mix(rows)
     taken = stretches.groupBy("row").agg(F.sum("words").alias("taken"))
     of = targets.select(F.col("source").alias("of"), "source_size", "target")

@@ -39,6 +39,33 @@ def test_sharding(docs, rows, no_docs):
     assert sharding.balanced_shards(no_docs, 4).isEmpty()
 
 
+def test_mix_documents(spark, rows, tmp_path):
+    """What the mix takes of every document: near the targets, and the same however files are divided."""
+    rows = rows + [(3000 + i, f"more words of document {i} " * (1 + i % 400), f"site{i % 3}", None, None) for i in range(900)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, size string, row long")
+    table.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    taken = []
+    for size in ("128m", "64k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            taken.append(sorted(map(tuple, mixing.mix_documents(spark, str(tmp_path)).collect()), key=repr))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert taken[0] == taken[1]
+    source = {r[0]: r[2] for r in rows}
+    sizes, targets, sums = Counter(), {}, Counter()
+    for ident, size, source_size, target, n in taken[0]:
+        assert n <= 3 * size
+        if ident is not None:
+            sums[source[ident]] += n
+            targets[source[ident]] = target, source_size
+    assert sum(t for t, _ in targets.values()) == pytest.approx(sum(s for _, s in targets.values()))
+    for name, (target, source_size) in targets.items():
+        assert target <= 3 * source_size + 1e-6
+        # the row without an id has a few words of its source
+        assert abs(sums[name] - target) <= 200, name
+
+
 def test_mixing(docs, rows, no_docs):
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixing.mixed_documents(no_docs).isEmpty()
