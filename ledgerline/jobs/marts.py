@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators import history
 from ledgerline.plans.marts import analytics
 from ledgerline.plans.marts import checks as rules
-from ledgerline.plans.marts import couriers, forecast, insights
+from ledgerline.plans.marts import couriers, forecast, identity, insights
 from ledgerline.plans.marts import refresh as marts_refresh_plan
 from ledgerline.plans.marts.models import MartsModels
 from ledgerline.session import apply_runtime_settings, run_dir
@@ -204,6 +205,24 @@ def order_amount_quantiles_approx(spark, root) -> DataFrame:
     return analytics.order_amount_quantiles(models(spark, root).raw["raw_orders"])
 
 
+def customer_identity(spark, root, max_shared: int = 20) -> DataFrame:
+    return identity.customer_identity(models(spark, root).raw["raw_customers"], max_shared)
+
+
+PROFILED = ["order_id", "customer_id", "restaurant_id", "status", "total_amount_usd", "payment_method"]
+
+
+def quality_history(spark, root, days: int = 7, base: str | None = None) -> DataFrame:
+    """Profile each day's orders into a lasting table; return the profile of the week up to each day.
+
+    ``base`` is the folder of that table. ``operators.history.period_profile`` profiles any other period from it.
+    """
+    orders = models(spark, root).raw["raw_orders"]
+    path = f"{base or run_dir(spark, 'quality-history')}/order_profiles"
+    history.store_profiles(spark, history.load_profiles(orders, "order_timestamp", PROFILED, "total_amount_usd"), path)
+    return history.trailing_profiles(spark, path, days)
+
+
 def courier_daily_load(spark, root) -> DataFrame:
     return couriers.courier_daily_load(models(spark, root).stg_deliveries)
 

@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.text import phone_digits
 from ledgerline.operators.following import with_next_event
 
 
-def phone_digits(phone: Column) -> Column:
-    """The digits of a phone number without a leading 1 of eleven, or NULL if it has none."""
-    digits = F.regexp_replace(phone, "[^0-9]", "")
-    national = F.when((F.length(digits) == 11) & digits.startswith("1"), F.substring(digits, 2, 10)).otherwise(digits)
-    return F.nullif(national, F.lit(""))
-
-
 def missed_call_recovery(calls: DataFrame) -> DataFrame:
     """For each missed inbound call or voicemail, the next completed call with the same number, in either direction."""
     completed = F.col("status") == "completed"

@@ -25,9 +25,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.differences import differing_keys
 from ledgerline.plans.marts import facts
 from ledgerline.plans.marts.staging import stg_order_items
-from ledgerline.session import path_exists
+from ledgerline.session import path_exists, shared_dir
 from ledgerline.sources import sinks
 
 EPOCH_CURSOR = dt.datetime(1900, 1, 1)
@@ -97,6 +98,28 @@ def fct_orders_incremental(spark: SparkSession, orders: DataFrame, items: DataFr
     return sinks.read_keyed(spark, path)
 
 
+def fct_orders_repair(spark: SparkSession, orders: DataFrame, items: DataFrame, deliveries: DataFrame,
+                      path: str) -> DataFrame:
+    """Make the order fact equal to a full build by rewriting only the orders that differ.
+
+    Finds what the cursor can't: late orders, orders without a time, edits of old orders and orders that no
+    longer exist. Returns the orders that differed, with revenue_change_usd. A run that stops
+    midway leaves some orders differing, which the next run finds and mends.
+    """
+    target = sinks.read_keyed(spark, path)
+    shared_dir(spark)
+    changes = (differing_keys(target, facts.fct_orders(orders, items, deliveries), "order_id", "total_amount_usd")
+               .withColumn("total_amount_usd", F.col("total_amount_usd").cast("decimal(20,2)"))
+               .withColumnRenamed("total_amount_usd", "revenue_change_usd").checkpoint(eager=True))
+    if changes.isEmpty():
+        return changes
+    ids = changes.select("order_id")
+    only = lambda df: df.join(ids, "order_id", "left_semi")
+    sinks.keyed_upsert(spark, facts.fct_orders(only(orders), only(items), only(deliveries)), path, ["order_id"],
+                       sinks.bucket_of(["order_id"]), gone=ids)
+    return changes
+
+
 def fct_deliveries_incremental(spark: SparkSession, deliveries: DataFrame, path: str,
                                full_refresh: bool = False,
                                buckets: int = DEFAULT_BUCKETS) -> DataFrame:

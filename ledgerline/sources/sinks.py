@@ -176,9 +176,11 @@ def _stage(spark: SparkSession, df: DataFrame) -> tuple[DataFrame, str]:
 
 def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
                  layout: Layout, match: Column | None = None, null_safe: bool = False,
-                 summary: list[Column] | None = None):
+                 summary: list[Column] | None = None, gone: DataFrame | None = None):
     """Delete target rows whose key is in ``batch`` (and ``match``), then insert ``batch``.
 
+    Rows with a key in ``gone``, a table of the key columns, are deleted too.
+
     Creates the target when absent. Replaying the same batch changes nothing.
     ``layout`` must partition by key columns only; an existing table keeps
     the layout it was created with. A NULL key matches
@@ -194,14 +196,17 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     staged_batch, batch_path = _stage(spark, batch.withColumn(PART, part))
     result = staged_batch.agg(*summary).first() if summary else None
     hit_keys = keys + [PART]
-    hits = (staged_batch.select(*hit_keys).distinct()
+    replaced_keys = staged_batch.select(*hit_keys)
+    if gone is not None:
+        replaced_keys = replaced_keys.unionByName(gone.withColumn(PART, part).select(*hit_keys))
+    hits = (replaced_keys.distinct()
             .select(*[F.col(k).alias(f"_hit_{i}") for i, k in enumerate(hit_keys)])
             .withColumn("_hit", F.lit(True)))
     cond = None
     for i, k in enumerate(hit_keys):
         c = F.col(k).eqNullSafe(F.col(f"_hit_{i}")) if null_safe else F.col(k) == F.col(f"_hit_{i}")
         cond = c if cond is None else cond & c
-    touched = [r[0] for r in staged_batch.select(PART).distinct().collect()]
+    touched = [r[0] for r in replaced_keys.select(PART).distinct().collect()]
     in_touched = target.where(F.col(PART).isin(touched))
     held = [r[0] for r in in_touched.join(hits, cond).select(PART).distinct().collect()]
     doomed = F.coalesce(F.col("_hit"), F.lit(False))
