@@ -32,10 +32,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
-from ledgerline.llm.components import component_roots
 from ledgerline.llm.parts import bucket_of, dealt, gathered, joined, opened, slices
 from ledgerline.llm.tables import chosen_rows, documents, numbered, staged
 from ledgerline.llm.words import Texts, mixed, word_hashes
+from ledgerline.operators.components import component_roots
 
 WORDS = 5
 #: Bytes of text whose words are hashed at once.
@@ -238,7 +238,7 @@ def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
     end = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
     between = links.join(end("a"), "a", "left").join(end("b"), "b", "left").select(
         F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))
-    found = component_roots(between)
+    found = component_roots(between, staged)
     moved = (roots.join(found.select(F.col("node").alias("root"), F.col("root").alias("next")), "root", "left")
              .select("node", F.coalesce("next", "root").alias("root")))
     return staged(moved.unionByName(found.join(roots, "node", "left_anti")), "merged-roots")
@@ -250,14 +250,14 @@ def linked_components(sets: DataFrame) -> DataFrame:
     ``sets`` has one row for each distinct set: same, size, own and shingles.
     """
     ordered = {"a": F.least("text", "pivot_text"), "b": F.greatest("text", "pivot_text")}
-    roots = component_roots(sets.select(F.col("same").alias("a"), F.col("same").alias("b")).limit(0))
+    roots = component_roots(sets.select(F.col("same").alias("a"), F.col("same").alias("b")).limit(0), staged)
     placed = sets.select(F.col("same").alias("text"), "size", "own", F.lit(None).cast("double").alias("far"),
                          _regions("shingles", "own").alias("regions"), _sketches("shingles", "own").alias("sketch"))
     members = _open_regions(placed.withColumn("region", F.explode("regions")).drop("regions"), roots)
     first = _pivots(members, 1)
     met = staged(members.drop("far").join(first, "region").where("text != pivot_text").withColumns(ordered), "met")
     compared = _compared(met, sets)
-    roots = component_roots(compared.where(F.col("distance") <= LINK))
+    roots = component_roots(compared.where(F.col("distance") <= LINK), staged)
     members = met.join(compared, ["a", "b"]).select(
         "region", "text", "size", "own", F.col("distance").alias("far"), "sketch")
     each = MORE_PIVOTS
