@@ -6,13 +6,15 @@ updated row therefore never changes partition. An upsert adds new keys as new
 files. Only partitions that hold a replaced key are rewritten: their surviving rows
 plus the batch are first written to a staging folder (cutting the lineage to the
 target), then swapped in with dynamic partition overwrite. A large partition is
-written by several tasks.
+written by several tasks. Looking for replaced keys, an upsert reads only row groups whose range of
+keys meets the batch's, and it merges the files of partitions that many small loads have added to.
 
 The layout (hash buckets of the key, or a date) is stored beside the data
 in ``_layout``, together with the schema in ``_schema``. A bucketed table
 picks its bucket count when it is created, from the written size of the
 first load (about 256 MB per bucket, 4 to 4096 buckets), so a small table
-is not split into many tiny files and a large one keeps upserts local.
+is not split into many tiny files and a large one keeps upserts local. The count stays; for a table
+that has outgrown it, create a new one from ``read_keyed``, which is sized anew.
 
 One writer per table at a time is assumed, as with any Parquet table. The
 swap is per partition, so a failure between partitions needs the caller's
@@ -70,6 +72,8 @@ def table_replace(df: DataFrame, path: str) -> None:
 
 BUCKET_TARGET_BYTES = 256 * 1024 * 1024
 MIN_BUCKETS, MAX_BUCKETS = 4, 4096
+#: An upsert merges the files of a partition that has so many and whose mean size is below this.
+MOST_FILES, SMALL_FILE_BYTES = 32, 32 * 1024 * 1024
 LAYOUT_DIR = "_layout"
 
 
@@ -134,6 +138,15 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return _read_with_part(spark, path).drop(PART)
 
 
+def read_parts_of(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """The partitions of a keyed table to which ``rows`` belong; the others aren't read.
+
+    ``rows`` holds the columns by which the table is laid out.
+    """
+    parts = [r[0] for r in rows.select(read_layout(spark, path).column().alias(PART)).distinct().collect()]
+    return _read_with_part(spark, path).where(F.col(PART).isin(parts)).drop(PART)
+
+
 def _read_with_part(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_with_part(table_schema(spark, path))).parquet(path)
 
@@ -207,8 +220,10 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
         c = F.col(k).eqNullSafe(F.col(f"_hit_{i}")) if null_safe else F.col(k) == F.col(f"_hit_{i}")
         cond = c if cond is None else cond & c
     touched = [r[0] for r in replaced_keys.select(PART).distinct().collect()]
-    in_touched = target.where(F.col(PART).isin(touched))
-    held = [r[0] for r in in_touched.join(hits, cond).select(PART).distinct().collect()]
+    in_touched = target.where(F.col(PART).isin(touched) & _within_bounds(replaced_keys, keys))
+    held = {r[0] for r in in_touched.join(hits, cond).select(PART).distinct().collect()}
+    # partitions that many loads have added small files to are written anew, too
+    held = sorted(held | {part for part in touched if _scattered(spark, f"{path.rstrip('/')}/{PART}={part}")})
     doomed = F.coalesce(F.col("_hit"), F.lit(False))
     if match is not None:
         doomed = doomed & F.coalesce(match, F.lit(False))
@@ -228,6 +243,29 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     return result
 
 
+def _within_bounds(rows: DataFrame, keys: list[str]) -> Column:
+    """Keys from the least to the greatest of ``rows``, as literals that reach the scan.
+
+    Loads mostly bring new, higher ids, so Parquet's statistics rule out the files of earlier loads.
+    """
+    ends = rows.agg(*[f(k).cast("string").alias(f"{f.__name__} {k}") for k in keys for f in (F.min, F.max)]).first()
+    bounds = F.lit(True)
+    for key in keys:
+        low, high = (F.lit(ends[f"{end} {key}"]).cast(rows.schema[key].dataType) for end in ("min", "max"))
+        bounds = bounds & (F.col(key).isNull() | ((F.col(key) >= low) & (F.col(key) <= high)))
+    return bounds
+
+
+def _scattered(spark: SparkSession, path: str) -> bool:
+    """Whether a partition has many files that are small on average."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    held = fs.getContentSummary(hpath)
+    return held.getFileCount() >= MOST_FILES and held.getLength() < held.getFileCount() * SMALL_FILE_BYTES
+
+
 def bounded_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
                    layout: Layout, predicate: Column) -> None:
     """As keyed_upsert, but only rows matching a key *and* ``predicate`` are replaced.

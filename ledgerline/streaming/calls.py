@@ -80,7 +80,7 @@ def repeat_caller_sessions_stream(spark: SparkSession, source: str, store_path:
         sinks.keyed_upsert(spark, calls, store_path, ["phone", "call_id"],
                            sinks.bucket_of(["phone"]))
         touched = calls.select("phone").distinct()
-        store = sinks.read_keyed(spark, store_path)
+        store = sinks.read_parts_of(spark, store_path, touched)
         fresh = repeat_caller_sessions(store.join(touched, "phone", "left_semi"))
         sinks.keyed_upsert(spark, fresh, sessions_path, ["phone"],
                            sinks.bucket_of(["phone"]))

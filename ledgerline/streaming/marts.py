@@ -43,7 +43,7 @@ def restaurant_revenue_stream(spark: SparkSession, source: str, ledger_path: str
         part = sinks.date_part("order_timestamp")
         sinks.keyed_upsert(spark, rows, ledger_path, ORDER_COLUMNS, part, null_safe=True)
         touched = rows.select("restaurant_id", F.to_date("order_timestamp").alias("order_date")).distinct()
-        ledger = sinks.read_keyed(spark, ledger_path)
+        ledger = sinks.read_parts_of(spark, ledger_path, rows)
         mine = ledger.join(touched, (ledger.restaurant_id == touched.restaurant_id)
                            & (F.to_date(ledger.order_timestamp) == touched.order_date), "left_semi")
         sinks.keyed_upsert(spark, restaurant_daily_from_rows(mine), output_path,

@@ -74,7 +74,7 @@ def tweet_window_counts_stream(spark: SparkSession, source: str, ledger_path: st
         sinks.keyed_upsert(spark, contrib, ledger_path, ledger_keys, sinks.date_part("window_start"),
                            null_safe=True)
         touched = contrib.select("window_start", "lang").distinct()
-        ledger = sinks.read_keyed(spark, ledger_path)
+        ledger = sinks.read_parts_of(spark, ledger_path, touched)
         cond = (ledger.window_start == touched.window_start) & ledger.lang.eqNullSafe(touched.lang)
         fresh = window_counts(ledger.join(touched, cond, "left_semi"))
         sinks.keyed_upsert(spark, fresh, output_path, ["window_start", "lang"],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.jobs import marts
 from ledgerline.operators import history
-from ledgerline.operators.components import component_roots
+from ledgerline.operators.components import checkpointed, component_roots
 from ledgerline.operators.differences import differing_keys
 from ledgerline.plans.marts import incremental
 from ledgerline.plans.marts.identity import customer_identity
@@ -21,9 +21,11 @@ from tests.helpers import assert_same_rows
 
 def test_long_chain_of_links(spark):
     """1,000 nodes in a row whose ids are in no order."""
-    ids = random.Random(3).sample(range(10**6), 1000)
-    roots = component_roots(spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")).collect()
+    ids, steps = random.Random(3).sample(range(10**6), 1000), []
+    stored = lambda df, label: steps.append(label) or checkpointed(df, label)
+    roots = component_roots(spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long"), stored).collect()
     assert {tuple(r) for r in roots} == {(i, min(ids)) for i in ids}
+    assert steps.count("roots") <= 12
 
 
 def test_customer_identity(spark):

@@ -52,3 +52,31 @@ def test_crashed_first_load_is_replayed(spark, monkeypatch, step):
     assert not sinks.keyed_exists(spark, path)
     sinks.keyed_upsert(spark, batch, path, ["id"], sinks.bucket_of(["id"]))
     assert sorted(sinks.read_keyed(spark, path).collect()) == [(i, 1) for i in range(100)]
+
+
+def test_files_that_cannot_hold_the_keys_are_not_read(spark, capsys):
+    path = run_dir(spark, "test-bounds")
+    sinks.create_keyed(spark.range(1000).withColumn("v", F.lit(1)), path, sinks.bucket_of(["id"]))
+    bounds = sinks._within_bounds(spark.range(5000, 5100), ["id"])
+    sinks.read_keyed(spark, path).where(bounds).explain()
+    assert "GreaterThanOrEqual(id,5000)" in capsys.readouterr().out
+    sinks.keyed_upsert(spark, spark.range(5000, 5100).withColumn("v", F.lit(2)), path, ["id"], sinks.bucket_of(["id"]))
+    assert sinks.read_keyed(spark, path).count() == 1100
+
+
+def test_small_files_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "MOST_FILES", 6)
+    path = run_dir(spark, "test-merge")
+    for load in range(12):
+        rows = spark.range(load * 50, load * 50 + 50, 1, 1).withColumn("v", F.lit(load))
+        sinks.keyed_upsert(spark, rows, path, ["id"], sinks.bucket_of(["id"]))
+    assert len(_files(path)) <= 4 * 8
+    assert dict(sinks.read_keyed(spark, path).collect()) == {i: i // 50 for i in range(600)}
+
+
+def test_only_touched_partitions_are_read(spark):
+    path = run_dir(spark, "test-parts")
+    days = spark.range(300).select("id", F.date_add(F.lit(dt.date(2026, 9, 1)), (F.col("id") % 30).cast("int")).alias("day"))
+    sinks.create_keyed(days, path, sinks.date_part("day"))
+    near = sinks.read_parts_of(spark, path, days.where("id < 3"))
+    assert near.select("day").distinct().count() == 3 and near.count() == 30
