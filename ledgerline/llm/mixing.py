@@ -27,6 +27,7 @@ BLOCK_WORDS = 512
 MOST_PASSES = 3
 #: Slots that one task spells out at a time.
 RUN = 1 << 16
+MOST_TASKS = 4096
 #: Rounds of the block permutation.
 ROUNDS = 24
 
@@ -76,12 +77,13 @@ def permuted(position: Column, count: Column, *key: Column) -> Column:
 def slot_runs(targets: DataFrame) -> DataFrame:
     """Each source's slots in runs of ``RUN``: a few rows, which many tasks then spell out."""
     wanted = F.round("target").cast("long")
-    return (targets.where("source_size > 0")
+    runs = (targets.where("source_size > 0")
             .withColumn("whole", F.floor(wanted / F.col("block_words")).cast("long"))
             .withColumn("rest", wanted - F.col("whole") * F.col("block_words"))
             .withColumn("slots", F.col("whole") + (F.col("rest") > 0).cast("long")).where("slots > 0")
-            .withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / RUN))))
-            .repartition("number", "run"))
+            .withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / RUN)))))
+    # given a number of partitions, Spark doesn't join the small rows into one task again
+    return runs.repartition(max(1, min(runs.count(), MOST_TASKS)), "number", "run")
 
 
 def mix_slots(targets: DataFrame, shards: int, seed: int) -> DataFrame:
