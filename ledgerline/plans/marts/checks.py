@@ -8,7 +8,7 @@ share a single aggregate, so each model is scanned once for them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality
@@ -127,22 +127,33 @@ def staging_relationship_violations(models) -> DataFrame:
         for t, c, p, f in _staging(RELATIONSHIPS)])
 
 
+def _negative_amount() -> Column:
+    return F.col("total_amount_usd") < 0
+
+
+def _line_total_differs() -> Column:
+    expected = F.round(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price_usd"), 2)
+    return F.round("line_total_usd", 2) != expected
+
+
+def _not_lasting() -> Column:
+    return (F.col("delivery_status") == "delivered") & (F.col("delivery_duration_min") <= 0)
+
+
 def check_order_amount(orders_fact: DataFrame) -> DataFrame:
     """Order fact rows with a negative amount (zero passes)."""
-    return orders_fact.where(F.col("total_amount_usd") < 0).select("order_id", "total_amount_usd")
+    return orders_fact.where(_negative_amount()).select("order_id", "total_amount_usd")
 
 
 def check_line_total(order_items_fact: DataFrame) -> DataFrame:
     """Lines whose total differs from quantity times unit price at two decimals."""
-    expected = F.round(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price_usd"), 2)
-    return (order_items_fact.where(F.round("line_total_usd", 2) != expected)
+    return (order_items_fact.where(_line_total_differs())
             .select("order_item_id", "quantity", "unit_price_usd", "line_total_usd"))
 
 
 def check_delivery_duration(deliveries_fact: DataFrame) -> DataFrame:
     """Delivered deliveries lasting zero minutes or less."""
-    return (deliveries_fact
-            .where((F.col("delivery_status") == "delivered") & (F.col("delivery_duration_min") <= 0))
+    return (deliveries_fact.where(_not_lasting())
             .select("delivery_id", "delivery_duration_min", "delivery_status"))
 
 
@@ -165,38 +176,43 @@ def _count_row(df: DataFrame, table: str, check: str) -> DataFrame:
         F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "failures")
 
 
+def row_check_failures() -> dict[str, dict[str, Column]]:
+    """Per table, the checks that look at single rows, as aggregates over the table."""
+    found: dict[str, dict[str, Column]] = {}
+    for table, columns in NOT_NULL.items():
+        found[table] = {f"not_null_{table}_{c}": F.count_if(F.col(c).isNull()) for c in columns}
+    for table, c, values in ACCEPTED_VALUES:
+        other = F.when(~F.col(c).isin(list(values)), F.col(c))
+        found.setdefault(table, {})[f"accepted_values_{table}_{c}"] = F.count_distinct(other)
+    for table, name, broken in (("fct_orders", "order_amount_not_negative", _negative_amount()),
+                                ("fct_order_items", "line_total_matches_quantity_times_price", _line_total_differs()),
+                                ("fct_deliveries", "delivered_duration_positive", _not_lasting())):
+        found.setdefault(table, {})[name] = F.count_if(broken)
+    return found
+
+
 def quality_report(models) -> DataFrame:
     """Evaluate every declared check and business rule: one row per check.
 
     ``models`` gives each model by name (lazily built or read from written
     tables). ``failures`` counts the rows the check's violation query returns:
     duplicated values, NULL rows, orphaned child rows, values outside the
-    list, or business-rule violations.
+    list, or business-rule violations. All checks on single rows of a table share one scan of it.
     """
     parts = []
-    for table, columns in NOT_NULL.items():
-        nulls = quality.null_counts_long(models.model(table), table, columns)
-        parts.append(nulls.select("table_name",
-                                  F.concat(F.lit("not_null_"), F.lit(table), F.lit("_"),
-                                           F.col("column_name")).alias("check_name"),
-                                  F.col("null_rows").alias("failures")))
+    for table, checks in row_check_failures().items():
+        counts = models.model(table).agg(*[failures.cast("bigint").alias(name) for name, failures in checks.items()])
+        parts.append(counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(name).alias("check_name"), F.col(name).alias("failures")) for name in checks]))))
     for table, columns in UNIQUE.items():
         for c in columns:
             parts.append(_count_row(quality.check_unique(models.model(table), c), table,
                                     f"unique_{table}_{c}"))
     for table, c, parent, field in RELATIONSHIPS:
-        orphans = models.model(table).where(F.col(c).isNotNull()) \
-            .join(models.model(parent).select(F.col(field).alias(c)).distinct(), c, "left_anti")
-        parts.append(_count_row(orphans, table, f"relationships_{table}_{c}__{parent}_{field}"))
-    for table, c, values in ACCEPTED_VALUES:
-        parts.append(_count_row(quality.check_accepted_values(models.model(table), c, values),
-                                table, f"accepted_values_{table}_{c}"))
-    parts.append(_count_row(check_order_amount(models.model("fct_orders")), "fct_orders",
-                            "order_amount_not_negative"))
-    parts.append(_count_row(check_line_total(models.model("fct_order_items")), "fct_order_items",
-                            "line_total_matches_quantity_times_price"))
-    parts.append(_count_row(check_delivery_duration(models.model("fct_deliveries")), "fct_deliveries",
-                            "delivered_duration_positive"))
+        orphans = quality.check_relationship(models.model(table), c, models.model(parent), field)
+        parts.append(orphans.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures")).select(
+            F.lit(table).alias("table_name"), F.lit(f"relationships_{table}_{c}__{parent}_{field}").alias("check_name"),
+            "failures"))
     parts.append(_count_row(check_top_performer(models.model("dim_restaurants"),
                                                 models.model("stg_orders")),
                             "dim_restaurants", "top_performer_flag_matches"))
