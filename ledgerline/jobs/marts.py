@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import history
 from ledgerline.plans.marts import analytics
 from ledgerline.plans.marts import checks as rules
-from ledgerline.plans.marts import couriers, forecast, identity, insights
+from ledgerline.plans.marts import couriers, cube, forecast, identity, insights
+from ledgerline.plans.marts import quarantine as quarantine_plan
 from ledgerline.plans.marts import refresh as marts_refresh_plan
 from ledgerline.plans.marts.models import MartsModels
 from ledgerline.session import apply_runtime_settings, run_dir
@@ -175,6 +176,12 @@ def quality_report(spark, root) -> DataFrame:
     return rules.quality_report(written)
 
 
+def marts_quarantine(spark, root, out_root: str | None = None) -> DataFrame:
+    """Split the staged tables under ``out_root`` (a fresh run folder by default) into ``kept`` and ``quarantined``."""
+    out_root = out_root or run_dir(spark, "quarantine")
+    return quarantine_plan.quarantine(spark, models(spark, root), f"{out_root}/kept", f"{out_root}/quarantined")
+
+
 def marts_refresh(spark, root, as_of="2026-09-30", full_refresh: bool = False,
                   out_root: str | None = None) -> DataFrame:
     """Refresh the star schema under ``out_root`` (a fresh run folder by default)."""
@@ -223,6 +230,11 @@ def quality_history(spark, root, days: int = 7, base: str | None = None) -> Data
     return history.trailing_profiles(spark, path, days)
 
 
+def market_revenue_cube(spark, root) -> DataFrame:
+    m = models(spark, root)
+    return cube.market_revenue_cube(m.stg_orders, m.stg_restaurants)
+
+
 def courier_daily_load(spark, root) -> DataFrame:
     return couriers.courier_daily_load(models(spark, root).stg_deliveries)
 
@@ -244,6 +256,18 @@ def restaurant_revenue_stream(spark, root, trigger: str = "availableNow", base:
     return sinks.read_keyed(spark, f"{base}/daily")
 
 
+def order_tracking_stream(spark, root, trigger: str = "availableNow", base: str | None = None) -> DataFrame:
+    """Stream raw orders and deliveries into the delivery state of every order; return it.
+
+    A run with the ``base`` folder of an earlier one resumes it.
+    """
+    apply_runtime_settings(spark)
+    base = base or run_dir(spark, "order-tracking")
+    marts_streams.order_tracking_stream(spark, table_path(root, "raw_orders"), table_path(root, "raw_deliveries"),
+                                        f"{base}/orders", f"{base}/checkpoint", trigger)
+    return marts_streams.read_tracking(spark, f"{base}/orders")
+
+
 def delivery_duration_model(spark, root) -> DataFrame:
     from ledgerline.plans.marts.prediction import delivery_duration_model as fit_and_score
     m = models(spark, root)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from ledgerline.functions.duckdb_sql import clean, exact_round
 from ledgerline.functions.text import NULL_KEY_SENTINEL
+from ledgerline.plans.marts.checks import ACCEPTED_VALUES, NOT_NULL, RELATIONSHIPS, STAGING_MODELS, UNIQUE
 
 STG_CUSTOMERS = f"""
 SELECT customer_id::VARCHAR AS customer_id, {clean('first_name')} AS first_name,
@@ -376,3 +377,48 @@ FROM (SELECT r.*, max(delivered_at) OVER (PARTITION BY courier_name, pickup_date
                  AND b.picked_up_at <= a.picked_up_at AND b.delivered_at > a.picked_up_at
             GROUP BY ALL) r)
 GROUP BY courier_name, pickup_date""")
+
+MARKET_REVENUE_CUBE = with_models("""
+SELECT grouping(cuisine_type) = 0 AS by_cuisine, grouping(city) = 0 AS by_city, grouping(order_month) = 0 AS by_month,
+       cuisine_type, city, order_month, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       coalesce(sum(total_amount_usd), 0)::DECIMAL(20,2) AS revenue_usd
+FROM (SELECT r.cuisine_type, r.city, date_trunc('month', o.ordered_at)::DATE AS order_month, o.customer_id,
+             o.total_amount_usd
+      FROM stg_orders o
+      LEFT JOIN (SELECT restaurant_id, min({'a': cuisine_type, 'b': city}).a AS cuisine_type,
+                        min({'a': cuisine_type, 'b': city}).b AS city FROM stg_restaurants GROUP BY 1) r
+      USING (restaurant_id)
+      WHERE o.status = 'delivered')
+GROUP BY CUBE (cuisine_type, city, order_month)
+HAVING count(*) > 0""")
+
+ORDER_TRACKING = f"""
+SELECT o.order_id, o.ordered_at, coalesce(d.deliveries, 0) AS deliveries, d.picked_up_at, d.delivered_at,
+       date_diff('microsecond', o.ordered_at, d.delivered_at) / 60e6 AS total_min
+FROM (SELECT order_id, min(order_timestamp) AS ordered_at FROM raw_orders GROUP BY order_id) o
+LEFT JOIN (SELECT order_id, count(*) AS deliveries, min(pickup_timestamp) AS picked_up_at,
+                  max(delivery_timestamp) FILTER (WHERE {clean('delivery_status')} = 'delivered') AS delivered_at
+           FROM raw_deliveries GROUP BY order_id) d USING (order_id)"""
+
+
+def _quarantine_sql() -> str:
+    """Parents first: each table's distinct rows, the condition of every check it declares, and its kept rows."""
+    ctes, found = [], []
+    for table in STAGING_MODELS:
+        rows = f"all_{table}"
+        broken = {(c, "not_null"): f"{c} IS NULL" for c in NOT_NULL[table]}
+        broken |= {(c, "accepted_values"): f"{c} NOT IN {tuple(values)}" for t, c, values in ACCEPTED_VALUES if t == table}
+        broken |= {(c, "unique"): f"{c} IN (SELECT {c} FROM {rows} GROUP BY {c} HAVING count(*) > 1)"
+                   for c in UNIQUE[table]}
+        broken |= {(c, "relationships"): f"{c} IS NOT NULL AND {c} NOT IN (SELECT {field} FROM kept_{parent})"
+                   for t, c, parent, field in RELATIONSHIPS if t == table}
+        ctes.append(f"{rows} AS MATERIALIZED (SELECT DISTINCT * FROM {table})")
+        passed = " AND ".join(f"NOT coalesce({condition}, false)" for condition in broken.values())
+        ctes.append(f"kept_{table} AS MATERIALIZED (SELECT * FROM {rows} WHERE {passed})")
+        key = NOT_NULL[table][0]
+        found += [f"SELECT '{table}' AS table_name, {key} AS record_id, '{c}' AS column_name, '{check}' AS check_name "
+                  f"FROM {rows} WHERE {condition}" for (c, check), condition in broken.items()]
+    return f"WITH {STAGING_CTES},\n" + ",\n".join(ctes) + "\n" + "\nUNION\n".join(found)
+
+
+MARTS_QUARANTINE = _quarantine_sql()

@@ -1,4 +1,4 @@
-"""Stream of raw orders kept as per-restaurant daily counts and delivered revenue."""
+"""Streams of the marketplace: daily revenue per restaurant, and the delivery state of every order."""
 
 from __future__ import annotations
 
@@ -50,3 +50,60 @@ def restaurant_revenue_stream(spark: SparkSession, source: str, ledger_path: str
                            ["restaurant_id", "order_date"], sinks.date_part("order_date"))
 
     return run_foreach_batch(stream, apply, checkpoint, trigger, wait=wait)
+
+
+def tracking_events(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Orders and deliveries in one shape; a delivery without an order id belongs to no order."""
+    delivered = F.when(clean_text("delivery_status") == "delivered", F.col("delivery_timestamp"))
+    none = F.lit(None).cast("timestamp_ntz")
+    ordered = orders.select("order_id", F.lit(True).alias("is_order"), F.col("order_timestamp").alias("ordered_at"),
+                            none.alias("picked_up_at"), none.alias("delivered_at"))
+    return ordered.unionByName(deliveries.where(F.col("order_id").isNotNull()).select(
+        "order_id", F.lit(False).alias("is_order"), none.alias("ordered_at"),
+        F.col("pickup_timestamp").alias("picked_up_at"), delivered.alias("delivered_at")))
+
+
+def apply_tracking_batch(spark: SparkSession, events: DataFrame, batch_id: int, path: str) -> None:
+    """Merge one batch of ``tracking_events`` into the state table at ``path``.
+
+    Every state is a count, a least or a greatest time, so the order of arrival doesn't matter. Each row keeps the
+    last batch it took in: when a stopped batch is run again, rows it had already reached stay as they are.
+    """
+    new = events.groupBy("order_id").agg(
+        F.bool_or("is_order").alias("known"), F.min("ordered_at").alias("ordered_at"),
+        F.count_if(~F.col("is_order")).cast("bigint").alias("deliveries"),
+        F.min("picked_up_at").alias("picked_up_at"), F.max("delivered_at").alias("delivered_at"),
+    ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if sinks.keyed_exists(spark, path):
+        old = sinks.read_parts_of(spark, path, new).alias("old")
+        new = new.alias("new")
+        merged = new.join(old, F.col("new.order_id").eqNullSafe(F.col("old.order_id")), "left")
+        pending = F.col("old.batch_id").isNull() | (F.col("old.batch_id") < batch_id)
+        new = merged.where(pending).select(
+            "new.order_id",
+            (F.col("new.known") | F.coalesce("old.known", F.lit(False))).alias("known"),
+            F.least("new.ordered_at", "old.ordered_at").alias("ordered_at"),
+            (F.col("new.deliveries") + F.coalesce("old.deliveries", F.lit(0))).alias("deliveries"),
+            F.least("new.picked_up_at", "old.picked_up_at").alias("picked_up_at"),
+            F.greatest("new.delivered_at", "old.delivered_at").alias("delivered_at"), "new.batch_id")
+    sinks.keyed_upsert(spark, new, path, ["order_id"], sinks.bucket_of(["order_id"]), null_safe=True)
+
+
+def read_tracking(spark: SparkSession, path: str) -> DataFrame:
+    """The delivery state of every order that has arrived; deliveries still without an order are left out."""
+    minutes = F.timestamp_diff("MICROSECOND", F.col("ordered_at"), F.col("delivered_at")) / F.lit(60e6)
+    return sinks.read_keyed(spark, path).where("known").select(
+        "order_id", "ordered_at", "deliveries", "picked_up_at", "delivered_at", minutes.alias("total_min"))
+
+
+def order_tracking_stream(spark: SparkSession, orders: str, deliveries: str, path: str, checkpoint: str,
+                          trigger: str = "availableNow", max_files_per_trigger: int | None = None, wait: bool = True):
+    """Keep the delivery state of every order current while orders and deliveries arrive as two streams.
+
+    One query reads both streams, so one checkpoint holds the progress of both and the state table has one writer.
+    A delivery may come before its order, however late; it waits in the table, not in memory.
+    """
+    events = tracking_events(file_stream(spark, orders, RAW_SCHEMAS["raw_orders"], max_files_per_trigger),
+                             file_stream(spark, deliveries, RAW_SCHEMAS["raw_deliveries"], max_files_per_trigger))
+    return run_foreach_batch(events, lambda batch, epoch: apply_tracking_batch(spark, batch, epoch, path),
+                             checkpoint, trigger, wait=wait)

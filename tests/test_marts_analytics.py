@@ -15,6 +15,7 @@ CASES = {
     "menu_item_pairs": ref.MENU_ITEM_PAIRS,
     "customer_rfm_scores": ref.CUSTOMER_RFM_SCORES,
     "cohort_retention_weekly": ref.COHORT_RETENTION_WEEKLY,
+    "market_revenue_cube": ref.MARKET_REVENUE_CUBE,
 }
 
 

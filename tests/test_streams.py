@@ -21,10 +21,11 @@ def test_registered_streams_match_sql(spark, request, dataset):
     compare_with_sql(social.hashtag_stream_counts(spark, root), root, social_ref.HASHTAG_STREAM_COUNTS)
     compare_with_sql(social.tweet_window_counts_stream(spark, root), root, social_ref.TWEET_WINDOW_COUNTS)
     compare_with_sql(marts.restaurant_revenue_stream(spark, root), root, marts_ref.RESTAURANT_REVENUE_STREAM)
+    compare_with_sql(marts.order_tracking_stream(spark, root), root, marts_ref.ORDER_TRACKING)
 
 
 @pytest.mark.parametrize("module,name", [(social, "hashtag_stream_counts"), (social, "tweet_window_counts_stream"),
-                                         (marts, "restaurant_revenue_stream")])
+                                         (marts, "restaurant_revenue_stream"), (marts, "order_tracking_stream")])
 def test_stream_job_resumes_in_its_folder(spark, sf001, module, name):
     base = run_dir(spark, f"test-resumed-{name}")
     job = getattr(module, name)
@@ -95,3 +96,32 @@ def test_caller_sessions_restart_with_late_calls(spark, sf01):
                                                    f"{base}/ck", max_files_per_trigger=1)
     base = _two_starts(spark, sf01, "support_calls", run)
     compare_with_sql(sinks.read_keyed(spark, f"{base}/out"), sf01, calls_ref.REPEAT_CALLER_SESSIONS)
+
+
+@pytest.mark.parametrize("first,second", [("raw_orders", "raw_deliveries"), ("raw_deliveries", "raw_orders")])
+def test_tracking_takes_orders_and_deliveries_in_any_order(spark, sf01, first, second):
+    base = run_dir(spark, "test-tracking")
+    halves = {}
+    for table in (first, second):
+        rows = read_table(spark, sf01, table)
+        halves[table] = rows.randomSplit([0.5, 0.5], 3)
+        rows.limit(0).write.parquet(f"{base}/{table}/part=0")
+    for n, arrived in enumerate([(first, 0), (second, 0), (second, 1), (first, 1)], 1):
+        table, half = arrived
+        halves[table][half].write.parquet(f"{base}/{table}/part={n}")
+        marts_streams.order_tracking_stream(spark, f"{base}/raw_orders", f"{base}/raw_deliveries", f"{base}/state",
+                                            f"{base}/checkpoint")
+    compare_with_sql(marts_streams.read_tracking(spark, f"{base}/state"), sf01, marts_ref.ORDER_TRACKING)
+
+
+def test_tracking_counts_a_repeated_batch_once(spark, sf001):
+    path = f"{run_dir(spark, 'test-tracking-again')}/state"
+    orders, deliveries = (read_table(spark, sf001, t) for t in ("raw_orders", "raw_deliveries"))
+    events = marts_streams.tracking_events(orders, deliveries)
+    early = F.coalesce(F.pmod("order_id", F.lit(3)) == 0, F.lit(False)) & F.col("is_order")
+    marts_streams.apply_tracking_batch(spark, events.where(early), 0, path)
+    # the second batch stops when half of the orders are written, and runs again
+    marts_streams.apply_tracking_batch(spark, events.where(~early & (F.col("order_id") % 2 == 0)), 1, path)
+    for _ in range(2):
+        marts_streams.apply_tracking_batch(spark, events.where(~early), 1, path)
+    compare_with_sql(marts_streams.read_tracking(spark, path), sf001, marts_ref.ORDER_TRACKING)
