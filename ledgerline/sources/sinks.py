@@ -13,8 +13,10 @@ The layout (hash buckets of the key, or a date) is stored beside the data
 in ``_layout``, together with the schema in ``_schema``. A bucketed table
 picks its bucket count when it is created, from the written size of the
 first load (about 256 MB per bucket, 4 to 4096 buckets), so a small table
-is not split into many tiny files and a large one keeps upserts local. The count stays; for a table
-that has outgrown it, create a new one from ``read_keyed``, which is sized anew.
+is not split into many tiny files and a large one keeps upserts local. Once its buckets hold four times
+that on average, the next upsert first copies the table into more of them, in a folder ``_data_<n>`` of its own.
+The copy counts from when its layout ``_layout_<n>`` is complete, so a stop in between loses nothing and readers
+of the old files can finish. The old files stay, together at most a third of the table.
 
 One writer per table at a time is assumed, as with any Parquet table. The
 swap is per partition, so a failure between partitions needs the caller's
@@ -74,6 +76,8 @@ BUCKET_TARGET_BYTES = 256 * 1024 * 1024
 MIN_BUCKETS, MAX_BUCKETS = 4, 4096
 #: An upsert merges the files of a partition that has so many and whose mean size is below this.
 MOST_FILES, SMALL_FILE_BYTES = 32, 32 * 1024 * 1024
+#: An upsert gives a table more buckets when they hold so many times their size on average.
+OUTGROWN = 4
 LAYOUT_DIR = "_layout"
 
 
@@ -114,12 +118,53 @@ def keyed_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{LAYOUT_DIR}/_SUCCESS")
 
 
+def _copies(spark: SparkSession, path: str) -> int:
+    """How often a table was copied into more buckets."""
+    n = 0
+    while path_exists(spark, f"{path.rstrip('/')}/{LAYOUT_DIR}_{n + 1}/_SUCCESS"):
+        n += 1
+    return n
+
+
+def _layout_path(path: str, copy: int) -> str:
+    return f"{path.rstrip('/')}/{LAYOUT_DIR}" + (f"_{copy}" if copy else "")
+
+
+def _data_path(path: str, copy: int) -> str:
+    return f"{path.rstrip('/')}/_data_{copy}" if copy else path.rstrip("/")
+
+
 def read_layout(spark: SparkSession, path: str) -> Layout:
-    row = spark.read.parquet(f"{path.rstrip('/')}/{LAYOUT_DIR}").first()
+    row = spark.read.parquet(_layout_path(path, _copies(spark, path))).first()
     spec = json.loads(row["layout"])
     return Layout(spec["kind"], tuple(spec["columns"]), spec["buckets"])
 
 
+def _write_layout(spark: SparkSession, path: str, layout: Layout, copy: int = 0) -> None:
+    spec = json.dumps({"kind": layout.kind, "columns": list(layout.columns), "buckets": layout.buckets})
+    (spark.createDataFrame([(spec,)], "layout string").coalesce(1).write.mode("overwrite")
+     .parquet(_layout_path(path, copy)))
+
+
+def _write_parts(df: DataFrame, path: str, layout: Layout) -> None:
+    (df.withColumn(PART, layout.column()).hint("rebalance", PART).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(PART).parquet(path))
+
+
+def _grown(spark: SparkSession, path: str) -> tuple[Layout, str]:
+    """A table's layout and data folder, once it is copied into more buckets if it has outgrown its own."""
+    layout, copy = read_layout(spark, path), _copies(spark, path)
+    if layout.kind != "bucket":
+        return layout, _data_path(path, copy)
+    size = _bytes_of_parts(spark, _data_path(path, copy))
+    grown = bucket_of(list(layout.columns)).sized_for(size)
+    if size > OUTGROWN * layout.buckets * BUCKET_TARGET_BYTES and grown.buckets > layout.buckets:
+        _write_parts(read_keyed(spark, path), _data_path(path, copy + 1), grown)
+        _write_layout(spark, path, grown, copy + 1)
+        return grown, _data_path(path, copy + 1)
+    return layout, _data_path(path, copy)
+
+
 SCHEMA_DIR = "_schema"
 
 
@@ -148,7 +193,7 @@ def read_parts_of(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
 
 
 def _read_with_part(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_with_part(table_schema(spark, path))).parquet(path)
+    return spark.read.schema(_with_part(table_schema(spark, path))).parquet(_data_path(path, _copies(spark, path)))
 
 
 def create_keyed(df: DataFrame, path: str, layout: Layout, summary: list[Column] | None = None):
@@ -162,13 +207,10 @@ def create_keyed(df: DataFrame, path: str, layout: Layout, summary: list[Column]
     staged, stage_path = _stage(spark, df)
     result = staged.agg(*summary).first() if summary else None
     layout = layout.sized_for(_bytes_under(spark, stage_path))
-    (staged.withColumn(PART, layout.column()).hint("rebalance", PART).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy(PART).parquet(path))
+    _write_parts(staged, path, layout)
     spark.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite") \
         .parquet(f"{path.rstrip('/')}/{SCHEMA_DIR}")
-    spec = json.dumps({"kind": layout.kind, "columns": list(layout.columns), "buckets": layout.buckets})
-    spark.createDataFrame([(spec,)], "layout string").coalesce(1).write.mode("overwrite") \
-        .parquet(f"{path.rstrip('/')}/{LAYOUT_DIR}")
+    _write_layout(spark, path, layout)
     remove_own(spark, stage_path)
     return result
 
@@ -180,6 +222,13 @@ def _bytes_under(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def _bytes_of_parts(spark: SparkSession, path: str) -> int:
+    """Size of a table's own partitions, without the folders of its later copies."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{PART}=*")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sum(int(fs.getContentSummary(part.getPath()).getLength()) for part in fs.globStatus(hpath) or [])
+
+
 def _stage(spark: SparkSession, df: DataFrame) -> tuple[DataFrame, str]:
     """Write ``df`` to a fresh folder under the shared folder and read it back."""
     path = f"{shared_dir(spark).rstrip('/')}/stage-{uuid.uuid4().hex}"
@@ -196,15 +245,16 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
 
     Creates the target when absent. Replaying the same batch changes nothing.
     ``layout`` must partition by key columns only; an existing table keeps
-    the layout it was created with. A NULL key matches
+    its own, with more buckets once it has outgrown them. A NULL key matches
     nothing, as in SQL's ``IN``, unless ``null_safe`` (NULL is then a key value).
     ``summary`` aggregates are evaluated over the batch rows and returned.
     """
     if not keyed_exists(spark, path):
         return create_keyed(batch, path, layout, summary)
-    part = read_layout(spark, path).column()
+    schema_guard(batch, table_schema(spark, path))
+    own, data = _grown(spark, path)
+    part = own.column()
     target = _read_with_part(spark, path)
-    schema_guard(batch, target.schema)
     cols = target.columns
     staged_batch, batch_path = _stage(spark, batch.withColumn(PART, part))
     result = staged_batch.agg(*summary).first() if summary else None
@@ -223,20 +273,20 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     in_touched = target.where(F.col(PART).isin(touched) & _within_bounds(replaced_keys, keys))
     held = {r[0] for r in in_touched.join(hits, cond).select(PART).distinct().collect()}
     # partitions that many loads have added small files to are written anew, too
-    held = sorted(held | {part for part in touched if _scattered(spark, f"{path.rstrip('/')}/{PART}={part}")})
+    held = sorted(held | {part for part in touched if _scattered(spark, f"{data}/{PART}={part}")})
     doomed = F.coalesce(F.col("_hit"), F.lit(False))
     if match is not None:
         doomed = doomed & F.coalesce(match, F.lit(False))
     # partitions without any of the keys only gain files; a replay then finds the keys and replaces them
     (staged_batch.where(~F.col(PART).isin(held)).select(*cols).hint("rebalance", PART)
-     .write.mode("append").partitionBy(PART).parquet(path))
+     .write.mode("append").partitionBy(PART).parquet(data))
     new_path = None
     if held:
         survivors = target.where(F.col(PART).isin(held)).join(hits, cond, "left").where(~doomed).select(*cols)
         replaced = staged_batch.where(F.col(PART).isin(held)).select(*cols)
         staged, new_path = _stage(spark, survivors.unionByName(replaced))
         (staged.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PART).parquet(path))
+         .partitionBy(PART).parquet(data))
     remove_own(spark, batch_path)
     if new_path:
         remove_own(spark, new_path)

@@ -80,3 +80,28 @@ def test_only_touched_partitions_are_read(spark):
     sinks.create_keyed(days, path, sinks.date_part("day"))
     near = sinks.read_parts_of(spark, path, days.where("id < 3"))
     assert near.select("day").distinct().count() == 3 and near.count() == 30
+
+
+def test_an_outgrown_table_gets_more_buckets(spark, monkeypatch):
+    path = run_dir(spark, "test-outgrown")
+    layout = sinks.bucket_of(["id"])
+    rows = lambda low, high, value: spark.range(low, high).select("id", F.lit(value).alias("v"))
+    sinks.keyed_upsert(spark, rows(0, 100, "a"), path, ["id"], layout)
+    assert sinks.read_layout(spark, path).buckets == sinks.MIN_BUCKETS
+    monkeypatch.setattr(sinks, "BUCKET_TARGET_BYTES", 100)
+    write = sinks._write_layout
+    monkeypatch.setattr(sinks, "_write_layout", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):  # stops after the copy, before it counts
+        sinks.keyed_upsert(spark, rows(50, 150, "b"), path, ["id"], layout)
+    assert {r.v for r in sinks.read_keyed(spark, path).collect()} == {"a"}
+    monkeypatch.setattr(sinks, "_write_layout", write)
+    expected = {i: "a" if i < 50 else "b" for i in range(150)}
+    for _ in range(2):
+        sinks.keyed_upsert(spark, rows(50, 150, "b"), path, ["id"], layout)
+        got = sinks.read_keyed(spark, path).collect()
+        assert len(got) == 150 and {r.id: r.v for r in got} == expected
+    assert sinks.read_layout(spark, path).buckets > sinks.MIN_BUCKETS
+    near = sinks.read_parts_of(spark, path, spark.range(3, 4))
+    assert 3 in {r.id for r in near.collect()} and near.count() < 150
+    sinks.create_keyed(rows(0, 5, "c"), path, layout)  # a full rebuild starts afresh
+    assert sinks.read_keyed(spark, path).count() == 5
