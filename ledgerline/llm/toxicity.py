@@ -3,8 +3,9 @@
 Each word of a clause is read as one symbol: insult, threat, target, negation,
 report or other. Small transducers rewrite the symbols: insults under a negation
 and everything after a reporting verb are set apart, and insults or threats in a
-clause that addresses somebody are marked as aimed. Their composition is a single
-machine that reads a clause once. The weights of the matched insults, by kind of
+clause that addresses somebody are marked as aimed. Their composition reads a clause once
+from its start. A last transducer reads the result from its end, since a target can also follow:
+"kill you" is aimed, "kill the process" isn't. The weights of the matched insults, by kind of
 match, are the inputs of a logistic regression.
 
 Insults are learned: word beginnings that are frequent in toxic and rare in other
@@ -33,7 +34,9 @@ SAMPLE = 8_000
 #: Word beginnings kept as insults, at most, and toxic documents that one must occur in.
 MOST_INSULTS, LEAST_DOCS = 200, 3
 WORD = re.compile(r"[^\W\d_]+")
-CLAUSE_END = re.compile(r"[.!?;:\n]+")
+#: A colon ends no clause: what somebody said often follows one.
+CLAUSE_ENDS = ".!?;\n"
+CLAUSE_END = re.compile(f"[{CLAUSE_ENDS}]+")
 
 # Words that set the scope of an insult, in English, German, French and Spanish.
 THREATS = {"kill", "hurt", "destroy", "beat", "töten", "umbringen", "tuer", "détruire", "matar", "destruir"}
@@ -74,20 +77,44 @@ def composed(first: Transducer, second: Transducer, symbols: set[str]) -> Transd
     return Transducer({(number[s], x): (number[t], y) for (s, x), (t, y) in arcs.items()})
 
 
+#: Words that a negation reaches ahead, and a target back.
+REACH = 3
+
+
 def clause_grammar() -> Transducer:
-    """Negation reaches three words ahead, a reporting verb to the clause's end, an address also."""
+    """Read from the start: negation reaches three words ahead, a reporting verb and an address to the clause's end."""
     report = Transducer({(0, "report"): (1, "other"),
                          **{(1, x): (1, "reported") for x in ("insult", "threat")}})
-    reach = 3
+    reach = REACH
     negation = Transducer({(k, "negation"): (reach, "other") for k in range(reach + 1)}
                           | {(k, x): (k - 1, x) for k in range(1, reach + 1) for x in ("other", "target", "reported")}
                           | {(k, x): (k - 1, "denied") for k in range(1, reach + 1) for x in ("insult", "threat")})
-    address = Transducer({(0, "target"): (1, "other"), **{(1, x): (1, "aimed") for x in ("insult", "threat")}})
+    address = Transducer({(0, "target"): (1, "target"), **{(1, x): (1, "aimed") for x in ("insult", "threat")}})
     symbols = {"insult", "threat", "target", "negation", "report", "other"}
     return composed(composed(report, negation, symbols), address, symbols)
 
 
-GRAMMAR = clause_grammar()
+def later_targets() -> Transducer:
+    """Read from the end: a target reaches back to the three words before it."""
+    steps = range(1, REACH + 1)
+    kinds = ("other", "denied", "reported", "aimed", "negation", "report")
+    return Transducer({(k, "target"): (REACH, "other") for k in range(REACH + 1)}
+                      | {(k, x): (k - 1, x) for k in steps for x in kinds}
+                      | {(k, x): (k - 1, "aimed") for k in steps for x in ("insult", "threat")})
+
+
+GRAMMAR, LATER_TARGETS = clause_grammar(), later_targets()
+
+
+def clause_kinds(symbols: list[str]) -> list[str]:
+    """What the grammar writes for each word of a clause."""
+    for machine in (GRAMMAR, LATER_TARGETS):
+        state, written = 0, []
+        for symbol in symbols:
+            state, out = machine.step(state, symbol)
+            written.append(out)
+        symbols = written[::-1]
+    return symbols
 
 
 @dataclass
@@ -117,13 +144,11 @@ class ToxicityModel:
         for hit in self.find.finditer(text):
             if hit.start() < done:
                 continue
-            begin = max([text.rfind(x, 0, hit.start()) for x in ".!?;:\n"]) + 1
+            begin = max(done - 1, *(text.rfind(x, done, hit.start()) for x in CLAUSE_ENDS)) + 1
             end = CLAUSE_END.search(text, hit.start())
             done = end.start() if end else len(text)
-            state = 0
-            for word in WORD.findall(text, begin, done):
-                kind, weight = self.symbol(word)
-                state, written = GRAMMAR.step(state, kind)
+            words = [self.symbol(word) for word in WORD.findall(text, begin, done)]
+            for (_, weight), written in zip(words, clause_kinds([kind for kind, _ in words])):
                 if written in sums:
                     sums[written] += weight
         total = sum(sums.values())

@@ -145,6 +145,19 @@ def test_clause_grammar():
     assert read("other", "insult") == "insult" and read("target", "other", "insult") == "aimed"
     assert read("negation", "other", "insult") == "denied" and read("report", "target", "insult") == "reported"
     assert read("negation", "other", "other", "other", "threat") == "threat"
+    assert toxicity.clause_kinds(["other", "threat", "target"])[1] == "aimed"
+    assert toxicity.clause_kinds(["threat", "other", "other", "other", "target"])[0] == "threat"
+    assert toxicity.clause_kinds(["report", "insult", "target"])[1] == "reported"
+    assert toxicity.clause_kinds(["negation", "threat", "target"])[1] == "denied"
+
+
+@pytest.mark.parametrize("text,kind", [
+    ("I will kill you.", "aimed"), ("Kill the process.", "threat"), ("Kill the process. You can.", "threat"),
+    ("You zorg!", "aimed"), ('He said: "you zorg"', "reported"), ("One! two. a zorg", "insult"), ("never hurt them", "denied")])
+def test_clauses_by_kind(text, kind):
+    # "zorg" is an insult made up for the test
+    inputs = toxicity.ToxicityModel({"zorg": 2.0}).inputs(text)
+    assert [k for k, x in zip(toxicity.OUTPUTS, inputs) if x] == [kind]
 
 
 @needs_tokenizers
